@@ -75,9 +75,11 @@ def dedup_keep_first(
     Planned as a ranked window with ``row_number() = 1``, which Spark turns
     into a group limit on both sides of the shuffle: each map task forwards
     at most one row per key, so a key holding a third of all rows costs no
-    more shuffle than any other.
+    more shuffle than any other.  A 64-bit hash of the key leads the
+    partition keys: it spreads the key over the shuffle and gives the sorts a
+    discriminating prefix, while the texts themselves keep the grouping exact.
     """
-    w = Window.partitionBy(*key).orderBy(*order)
+    w = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
