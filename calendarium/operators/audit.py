@@ -94,19 +94,20 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
     return g.where(F.col("rows") > 1).select(*DEDUP_KEY, "rows", "kept_line_id")
 
 
-def quarantine_rejects(raw: DataFrame) -> DataFrame:
-    """Every line cleaning removes, with the first rule it failed and, for a copy, the line kept.
-
-    The six value columns are returned exactly as stored.  Present rows are
-    joined to their group's survivor once: a row that is not the survivor is
-    a duplicate, a survivor with an invalid date is corrupt.  A skewed key is
-    split by adaptive execution's skew-join handling.
+def classify_lines(raw: DataFrame) -> DataFrame:
+    """Every line with the first rule it fails (``reason``, null when kept) and its group's survivor.
+
+    Carries the six value columns as stored (``_raw_*``) and as cleaning sees
+    them (null tokens replaced, defaults filled), so both the cleaned table
+    and the quarantine can be derived from one deduplication.  Present rows
+    are joined to their group's survivor once: a row that is not the
+    survivor is a duplicate, a survivor with an invalid date is corrupt.  A
+    skewed key is split by adaptive execution's skew-join handling.
     """
     raw_cols = [F.col(c).alias(f"_raw_{c}") for c in VALUE_COLUMNS]
     t = _tagged(raw.select("*", *raw_cols))
-    out_cols = [F.col(f"_raw_{c}").alias(c) for c in VALUE_COLUMNS]
     missing = t.where(F.col("_missing")).select(
-        "line_id", F.lit("missing").alias("reason"), F.lit(None).cast("bigint").alias("kept_line_id"), *out_cols
+        "*", F.lit("missing").alias("reason"), F.lit(None).cast("bigint").alias("kept_line_id")
     )
     present = t.where(~F.col("_missing"))
     won = dedup_keep_first(present.select("line_id", *DEDUP_KEY, *ORDER[:-1])).select(
@@ -118,11 +119,31 @@ def quarantine_rejects(raw: DataFrame) -> DataFrame:
     reason = F.when(F.col("line_id") != F.col("_kept"), F.lit("duplicate")).when(
         ~F.col("_valid"), F.lit("corrupt_date")
     )
-    removed = joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    dropped = removed.select(
-        "line_id",
-        "reason",
-        F.when(F.col("reason") == "duplicate", F.col("_kept")).alias("kept_line_id"),
-        *out_cols,
+    judged = joined.select(
+        *present.columns,
+        reason.alias("reason"),
+        F.when(F.col("line_id") != F.col("_kept"), F.col("_kept")).alias("kept_line_id"),
+    )
+    return missing.unionByName(judged).drop("_missing")
+
+
+def rejects_of(classified: DataFrame) -> DataFrame:
+    """The quarantine from classified lines: removed lines with their values as stored."""
+    return classified.where(F.col("reason").isNotNull()).select(
+        "line_id", "reason", "kept_line_id", *[F.col(f"_raw_{c}").alias(c) for c in VALUE_COLUMNS]
     )
-    return missing.unionByName(dropped)
+
+
+def kept_of(classified: DataFrame) -> DataFrame:
+    """The kept first copies from classified lines, as cleaning sees their values."""
+    return classified.where(F.col("reason").isNull()).drop(
+        "reason", "kept_line_id", *[f"_raw_{c}" for c in VALUE_COLUMNS]
+    )
+
+
+def quarantine_rejects(raw: DataFrame) -> DataFrame:
+    """Every line cleaning removes, with the first rule it failed and, for a copy, the line kept.
+
+    The six value columns are returned exactly as stored.
+    """
+    return rejects_of(classify_lines(raw))

@@ -147,11 +147,17 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the quarantine beside the cleaned table and return the quarantine."""
+    """Store the quarantine beside the cleaned table and return the quarantine.
+
+    Lines are classified once and the classification is stored, so the
+    cleaned table and the quarantine come from one deduplication and neither
+    recomputes the other's lineage.
+    """
     out = new_run_location(spark, "quarantine")
-    raw = read_events(spark, data_dir)
-    write_parquet(cleaning.clean_events(raw), f"{out}/holidays_cleaned")
-    return write_parquet(audit.quarantine_rejects(raw), f"{out}/holidays_rejects")
+    classified = write_parquet(audit.classify_lines(read_events(spark, data_dir)), f"{out}/classified_lines")
+    kept = cleaning.convert_types(audit.kept_of(classified))
+    write_parquet(cleaning.standardise_text(kept).select(*cleaning.CLEANED_COLUMNS), f"{out}/holidays_cleaned")
+    return write_parquet(audit.rejects_of(classified), f"{out}/holidays_rejects")
 
 
 def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:

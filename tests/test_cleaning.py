@@ -123,3 +123,11 @@ def test_plan_has_no_python_and_partitioned_windows(spark):
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "WindowGroupLimit" in plan
     assert "SinglePartition" not in plan
+
+
+def test_classified_lines_give_the_cleaned_table(spark):
+    raw = raw_frame(spark)
+    classified = audit.classify_lines(raw)
+    kept = cleaning.standardise_text(cleaning.convert_types(audit.kept_of(classified))).select(*CLEANED_COLUMNS)
+    assert sorted_rows(kept) == sorted_rows(cleaning.clean_events(raw))
+    assert classified.count() == raw.count()
