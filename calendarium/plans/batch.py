@@ -190,3 +190,8 @@ def cleaned_by_year(spark: SparkSession, data_dir: str, year: int = 2016) -> Dat
     stored = write_parquet(cleaned_events(spark, data_dir), f"{out}/holidays_cleaned", partition_by=["year"])
     one_year = stored.where(F.col("year") == year)
     return one_year.select(*[F.col(c).cast("int").alias(c) if c == "year" else F.col(c) for c in cleaning.CLEANED_COLUMNS])
+
+
+def sender_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning audit summed per normalised sender."""
+    return profiling.sender_audit(read_events(spark, data_dir), read_loads(spark, data_dir))

@@ -124,7 +124,7 @@ SELECT (SELECT COUNT(*) FROM tagged) AS rows_read,
        (SELECT COUNT(*) FROM firsts WHERE d IS NULL) AS dropped_corrupt_date,
        (SELECT COUNT(*) FROM cleaned) AS rows_kept
 """)
-AUDIT_PER_LOAD_SQL = _with("""
+_PER_LOAD = """
 SELECT t.load_id, COUNT(*) AS rows_read,
        COUNT(*) FILTER (WHERE t.missing) AS dropped_missing,
        COUNT(*) FILTER (WHERE r.rn > 1) AS dropped_duplicate,
@@ -132,6 +132,17 @@ SELECT t.load_id, COUNT(*) AS rows_read,
        COUNT(*) FILTER (WHERE r.rn = 1 AND f.d IS NOT NULL) AS rows_kept
 FROM tagged t LEFT JOIN ranked r USING (line_id) LEFT JOIN firsts f USING (line_id)
 GROUP BY t.load_id
+"""
+AUDIT_PER_LOAD_SQL = _with(_PER_LOAD)
+AUDIT_PER_SENDER_SQL = _with(f"""
+SELECT lower(trim(l.sender, {_WS})) AS sender, COUNT(*) AS loads,
+       CAST(SUM(a.rows_read) AS BIGINT) AS rows_read,
+       CAST(SUM(a.dropped_missing) AS BIGINT) AS dropped_missing,
+       CAST(SUM(a.dropped_duplicate) AS BIGINT) AS dropped_duplicate,
+       CAST(SUM(a.dropped_corrupt_date) AS BIGINT) AS dropped_corrupt_date,
+       CAST(SUM(a.rows_kept) AS BIGINT) AS rows_kept
+FROM ({_PER_LOAD}) a LEFT JOIN holiday_loads l USING (load_id)
+GROUP BY 1
 """)
 REJECTED_LINES_SQL = _with(f"""
 SELECT e.line_id, q.reason, q.kept_line_id, {", ".join(f"e.{c}" for c in _VALUES)}
@@ -264,6 +275,7 @@ BY_QUERY = {
     "sample_reports": FOUR_REPORTS_SQL,
     "cleaning_audit": CLEANING_AUDIT_SQL,
     "cleaning_audit_by_load": AUDIT_PER_LOAD_SQL,
+    "sender_audit": AUDIT_PER_SENDER_SQL,
     "quarantine_rejects": REJECTED_LINES_SQL,
     "duplicate_groups": REPEATED_KEYS_SQL,
     "missing_by_column": MISSING_PROFILE_SQL,

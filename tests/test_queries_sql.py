@@ -25,6 +25,7 @@ QUERIES = {
     "sample_reports": batch.sample_reports,
     "cleaning_audit": batch.cleaning_audit,
     "cleaning_audit_by_load": batch.cleaning_audit_by_load,
+    "sender_audit": batch.sender_audit,
     "quarantine_rejects": batch.quarantine_rejects,
     "duplicate_groups": batch.duplicate_groups,
     "missing_by_column": batch.missing_by_column,
