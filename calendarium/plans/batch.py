@@ -195,3 +195,8 @@ def cleaned_by_year(spark: SparkSession, data_dir: str, year: int = 2016) -> Dat
 def sender_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning audit summed per normalised sender."""
     return profiling.sender_audit(read_events(spark, data_dir), read_loads(spark, data_dir))
+
+
+def backfill_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load: kept rows, months touched, and months and rows reopening earlier months."""
+    return profiling.backfill_by_load(read_events(spark, data_dir))

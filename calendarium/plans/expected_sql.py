@@ -221,6 +221,22 @@ FROM (SELECT locale_name, locale, COUNT(*) AS rows FROM cleaned GROUP BY locale_
     f",\nknown AS (SELECT {_std('place_name')} AS name, {_std('locale')} AS loc FROM place_names)\nSELECT c.locale_name",
     1,
 )
+REOPENED_MONTHS_SQL = _with("""
+SELECT l.load_id, l.landed_at,
+       CAST(coalesce(SUM(m.rows), 0) AS BIGINT) AS rows_kept,
+       COUNT(m.month) AS months,
+       COUNT(m.month) FILTER (WHERE m.rk > 1) AS months_reopened,
+       CAST(coalesce(SUM(m.rows) FILTER (WHERE m.rk > 1), 0) AS BIGINT) AS rows_reopened
+FROM (SELECT load_id, min(landed_at) AS landed_at FROM holiday_events GROUP BY load_id) l
+LEFT JOIN (
+  SELECT load_id, year, month, rows,
+         row_number() OVER (PARTITION BY year, month ORDER BY landed_at, load_id) AS rk
+  FROM (SELECT load_id, landed_at, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+               COUNT(*) AS rows
+        FROM firsts WHERE d IS NOT NULL GROUP BY ALL)
+) m USING (load_id)
+GROUP BY l.load_id, l.landed_at
+""")
 ONE_YEAR_SQL = _with("SELECT * FROM cleaned WHERE year = 2016")
 TABLE_COUNTS_SQL = _with("""
 SELECT 'holidays_cleaned' AS table_name, (SELECT COUNT(*) FROM cleaned) AS row_count
@@ -276,6 +292,7 @@ BY_QUERY = {
     "cleaning_audit": CLEANING_AUDIT_SQL,
     "cleaning_audit_by_load": AUDIT_PER_LOAD_SQL,
     "sender_audit": AUDIT_PER_SENDER_SQL,
+    "backfill_by_load": REOPENED_MONTHS_SQL,
     "quarantine_rejects": REJECTED_LINES_SQL,
     "duplicate_groups": REPEATED_KEYS_SQL,
     "missing_by_column": MISSING_PROFILE_SQL,

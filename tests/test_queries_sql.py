@@ -26,6 +26,7 @@ QUERIES = {
     "cleaning_audit": batch.cleaning_audit,
     "cleaning_audit_by_load": batch.cleaning_audit_by_load,
     "sender_audit": batch.sender_audit,
+    "backfill_by_load": batch.backfill_by_load,
     "quarantine_rejects": batch.quarantine_rejects,
     "duplicate_groups": batch.duplicate_groups,
     "missing_by_column": batch.missing_by_column,
