@@ -222,7 +222,7 @@ FROM (SELECT locale_name, locale, COUNT(*) AS rows FROM cleaned GROUP BY locale_
     1,
 )
 REOPENED_MONTHS_SQL = _with("""
-SELECT l.load_id, l.landed_at,
+SELECT l.load_id,
        CAST(coalesce(SUM(m.rows), 0) AS BIGINT) AS rows_kept,
        COUNT(m.month) AS months,
        COUNT(m.month) FILTER (WHERE m.rk > 1) AS months_reopened,
