@@ -13,7 +13,8 @@ def build_session(master: str = "local[*]", app_name: str = "calendarium", **con
 
     Adaptive execution re-plans joins and coalesces shuffle partitions from
     runtime sizes; the session zone is pinned to UTC so that timestamps and
-    dates never depend on the machine.
+    dates never depend on the machine; streaming state lives in RocksDB, so
+    the kept entries of the cleaning stream need not fit in memory.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -23,6 +24,10 @@ def build_session(master: str = "local[*]", app_name: str = "calendarium", **con
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
