@@ -144,3 +144,36 @@ def test_publish_counts(spark, workdir):
     counts = publish.published_counts(spark, base, [("raw", "lines")]).collect()
     assert [tuple(r) for r in counts] == [("raw", "lines", 3)]
     assert spark.read.parquet(f"{base}/raw/lines").where(F.col("line_id") > 3).count() == 0
+
+
+def _manifest(spark, headers):
+    t = dt.datetime(2020, 1, 1)
+    return spark.createDataFrame(
+        [(i, t + dt.timedelta(days=i), h) for i, h in headers.items()],
+        "load_id bigint, landed_at timestamp, header string",
+    )
+
+
+def test_manifest_headers_land_the_same_rows(spark, workdir):
+    src = os.path.join(workdir, "inbound")
+    sender_files(src)
+    manifest = _manifest(
+        spark,
+        {
+            1: "date,type,locale,locale_name,description,transferred",
+            2: "type,date,locale,locale_name,description,transferred,notes",
+        },
+    )
+    by_manifest = landing.land_raw(spark, src, os.path.join(workdir, "raw_a"), manifest)
+    by_detection = landing.land_raw(spark, src, os.path.join(workdir, "raw_b"), manifest.drop("header"))
+    assert sorted(map(tuple, by_manifest.drop("landed_at").collect()), key=repr) == sorted(
+        map(tuple, by_detection.drop("landed_at").collect()), key=repr
+    )
+
+
+def test_a_wrong_manifest_header_fails_the_landing(spark, workdir):
+    src = os.path.join(workdir, "inbound")
+    sender_files(src)
+    manifest = _manifest(spark, {1: "type,date,locale,locale_name,description,transferred"})
+    with pytest.raises(Exception):
+        landing.land_raw(spark, src, os.path.join(workdir, "raw"), manifest).collect()
