@@ -71,3 +71,17 @@ def test_summary_counts_add_up(spark, data_root):
     audit = batch.cleaning_audit(spark, data_dir).first()
     assert audit.rows_read == audit.dropped_missing + audit.dropped_duplicate + audit.dropped_corrupt_date + audit.rows_kept
     assert audit.rows_kept == cleaned.count()
+
+
+def test_cleaned_by_year_reads_one_partition_and_years_add_up(spark, data_root):
+    from pyspark.sql import functions as F
+
+    data_dir = f"{data_root}/sf0.001"
+    one = batch.cleaned_by_year(spark, data_dir, 2016)
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "= 2016)" in plan
+    cleaned = batch.cleaned_events(spark, data_dir)
+    years = [r.year for r in cleaned.select("year").distinct().collect()]
+    total = sum(batch.cleaned_by_year(spark, data_dir, y).count() for y in years)
+    assert total == cleaned.count()
+    assert one.count() == cleaned.where(F.col("year") == 2016).count()
