@@ -95,19 +95,20 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
 
 
 def classify_lines(raw: DataFrame) -> DataFrame:
-    """Every line with the first rule it fails (``reason``, null when kept) and its group's survivor.
+    """Every line as stored, with the first rule it fails (``reason``, null when kept).
 
-    Carries the six value columns as stored (``_raw_*``) and as cleaning sees
-    them (null tokens replaced, defaults filled), so both the cleaned table
-    and the quarantine can be derived from one deduplication.  Present rows
+    ``kept_line_id`` names the survivor of a duplicate's group.  Present rows
     are joined to their group's survivor once: a row that is not the
     survivor is a duplicate, a survivor with an invalid date is corrupt.  A
-    skewed key is split by adaptive execution's skew-join handling.
+    skewed key is split by adaptive execution's skew-join handling.  Values
+    stay as stored, so the quarantine needs nothing else and the cleaned
+    table reapplies the cheap per-row null-token and default steps.
     """
     raw_cols = [F.col(c).alias(f"_raw_{c}") for c in VALUE_COLUMNS]
     t = _tagged(raw.select("*", *raw_cols))
+    stored = [F.col(f"_raw_{c}").alias(c) for c in VALUE_COLUMNS]
     missing = t.where(F.col("_missing")).select(
-        "*", F.lit("missing").alias("reason"), F.lit(None).cast("bigint").alias("kept_line_id")
+        "line_id", F.lit("missing").alias("reason"), F.lit(None).cast("bigint").alias("kept_line_id"), *stored
     )
     present = t.where(~F.col("_missing"))
     won = dedup_keep_first(present.select("line_id", *DEDUP_KEY, *ORDER[:-1])).select(
@@ -120,25 +121,23 @@ def classify_lines(raw: DataFrame) -> DataFrame:
         ~F.col("_valid"), F.lit("corrupt_date")
     )
     judged = joined.select(
-        *present.columns,
+        "line_id",
         reason.alias("reason"),
         F.when(F.col("line_id") != F.col("_kept"), F.col("_kept")).alias("kept_line_id"),
+        *stored,
     )
-    return missing.unionByName(judged).drop("_missing")
+    return missing.unionByName(judged)
 
 
 def rejects_of(classified: DataFrame) -> DataFrame:
     """The quarantine from classified lines: removed lines with their values as stored."""
-    return classified.where(F.col("reason").isNotNull()).select(
-        "line_id", "reason", "kept_line_id", *[F.col(f"_raw_{c}").alias(c) for c in VALUE_COLUMNS]
-    )
+    return classified.where(F.col("reason").isNotNull()).select("line_id", "reason", "kept_line_id", *VALUE_COLUMNS)
 
 
 def kept_of(classified: DataFrame) -> DataFrame:
-    """The kept first copies from classified lines, as cleaning sees their values."""
-    return classified.where(F.col("reason").isNull()).drop(
-        "reason", "kept_line_id", *[f"_raw_{c}" for c in VALUE_COLUMNS]
-    )
+    """The kept first copies from classified lines, with null tokens and defaults applied."""
+    kept = classified.where(F.col("reason").isNull()).select("line_id", *VALUE_COLUMNS)
+    return fill_defaults(null_tokens(kept))
 
 
 def quarantine_rejects(raw: DataFrame) -> DataFrame:
