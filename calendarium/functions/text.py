@@ -12,7 +12,7 @@ from __future__ import annotations
 import sys
 from functools import lru_cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Characters stripped from both ends: those with the Unicode White_Space
@@ -102,60 +102,34 @@ def title_case_by_runs(c: Column) -> Column:
     return F.array_join(F.transform(runs, _title_run), "")
 
 
-def title_case(c: Column) -> Column:
-    """Title case as Python's str.title() gives it.
-
-    Spark's initcap already lower-cases with full mappings and title-cases
-    the first letter of each word (so 'ß' becomes 'Ss'), but it starts words
-    only after a space.  A marked space is inserted at every other word
-    start, initcap runs, and the marks are removed.  Mark characters already
-    in the text are escaped first and restored last, so the result is exact
-    for any input, with one regular-expression pass and no per-row lambda.
-    """
-    escaped = F.replace(c, F.lit(MARK), F.lit(ESCAPED_MARK))
-    marked = F.regexp_replace(escaped, WORD_START, MARK + " ")
-    titled = F.replace(F.initcap(marked), F.lit(MARK + " "), F.lit(""))
-    return F.replace(titled, F.lit(ESCAPED_MARK), F.lit(MARK))
-
-
-def strip_space(c: Column) -> Column:
-    """Remove leading and trailing white space of every Unicode kind."""
-    return F.btrim(c, F.lit(WHITESPACE))
-
-
-# A private-use character never produced by case mapping; with a space after
-# it, it marks a word start for initcap.
-MARK = "\uE000"
-# An uncased character other than a space, followed by a cased character.
-BEFORE_WORD = r"([^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase} ])(?=" + CASED + ")"
+ICU_CASE_MAPPINGS = "spark.sql.icu.caseMappings.enabled"
 
 
-def title_case_by_runs(c: Column) -> Column:
-    """Title case computed run by run (exact for any input; the slower path).
-
-    The text is split into alternating runs of cased and uncased characters;
-    each cased run gets its first character in title case and the rest in
-    lower case, which is exactly "upper after an uncased character, lower
-    after a cased one".  Lower-casing the whole run keeps Greek final sigma
-    correct.
-    """
-    runs = F.regexp_extract_all(c, F.lit(RUNS), 0)
-    return F.array_join(F.transform(runs, _title_run), "")
+def _icu_case_mappings() -> bool:
+    """Whether the current session uses ICU case mappings (Spark's default)."""
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    return str(spark.conf.get(ICU_CASE_MAPPINGS, "true")).lower() != "false"
 
 
 def title_case(c: Column) -> Column:
     """Title case as Python's str.title() gives it.
 
-    Spark's initcap already lower-cases with full mappings and title-cases
-    the first letter of each word (so 'ß' becomes 'Ss'), but it starts words
-    only after a space.  Inserting a marked space at every other word start,
-    calling initcap and removing the marks gives Python's rule with one
-    regular-expression pass.  Text that already holds the mark character
-    takes the exact run-by-run path.
+    With ICU case mappings (Spark's default), initcap lower-cases with full
+    mappings and title-cases the first letter of each word (so 'ß' becomes
+    'Ss'), but it starts words only after a space.  A marked space is
+    inserted at every other word start, initcap runs, and the marks are
+    removed.  Mark characters already in the text are escaped first and
+    restored last, so the result is exact for any input, with one
+    regular-expression pass and no per-row lambda.  A session that turns ICU
+    case mappings off gets the run-by-run form, which does not depend on
+    them.
     """
-    marked = F.regexp_replace(c, BEFORE_WORD, "$1" + MARK + " ")
-    fast = F.replace(F.initcap(marked), F.lit(MARK + " "), F.lit(""))
-    return F.when(F.instr(c, MARK) == 0, fast).otherwise(title_case_by_runs(c))
+    if not _icu_case_mappings():
+        return title_case_by_runs(c)
+    escaped = F.replace(c, F.lit(MARK), F.lit(ESCAPED_MARK))
+    marked = F.regexp_replace(escaped, WORD_START, MARK + " ")
+    titled = F.replace(F.initcap(marked), F.lit(MARK + " "), F.lit(""))
+    return F.replace(titled, F.lit(ESCAPED_MARK), F.lit(MARK))
 
 
 def standardise(c: Column) -> Column:

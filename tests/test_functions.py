@@ -147,3 +147,13 @@ def test_standardise_is_idempotent(spark):
     once = column_values(spark, TITLE_CASES, standardise)
     twice = column_values(spark, once, standardise)
     assert once == twice
+
+
+def test_title_case_without_icu_case_mappings(spark):
+    texts = ["ßtraße ßa", "ﬁsh", "ŉx", "İstanbul", "o'neil's"]
+    spark.conf.set("spark.sql.icu.caseMappings.enabled", "false")
+    try:
+        got = column_values(spark, texts, title_case)
+    finally:
+        spark.conf.set("spark.sql.icu.caseMappings.enabled", "true")
+    assert got == [t.title() for t in texts]
