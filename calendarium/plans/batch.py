@@ -7,7 +7,6 @@ fresh folder of the session's checkpoint location and return it read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,19 +149,14 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the quarantine beside the cleaned table and return the quarantine.
 
-    Lines are classified once and the classification is kept (memory, then
-    local disk) while both tables are written, so they come from one
-    deduplication; a lost block is recomputed from the same deterministic
-    plan.
+    The two tables are planned independently: keeping one shared
+    classification of every line (persisted) measured slower than running
+    the keep-first ranking twice.
     """
     out = new_run_location(spark, "quarantine")
-    classified = audit.classify_lines(read_events(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kept = cleaning.convert_types(audit.kept_of(classified))
-        write_parquet(cleaning.standardise_text(kept).select(*cleaning.CLEANED_COLUMNS), f"{out}/holidays_cleaned")
-        return write_parquet(audit.rejects_of(classified), f"{out}/holidays_rejects")
-    finally:
-        classified.unpersist()
+    raw = read_events(spark, data_dir)
+    write_parquet(cleaning.clean_events(raw), f"{out}/holidays_cleaned")
+    return write_parquet(audit.quarantine_rejects(raw), f"{out}/holidays_rejects")
 
 
 def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
