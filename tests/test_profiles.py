@@ -92,3 +92,39 @@ def test_a_hot_entry_with_a_third_of_the_rows(spark):
     assert q.where(F.col("kept_line_id") == 1).count() == 599
     plan = cleaning.first_copies(raw)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_sender_audit_sums_to_the_overall_audit(spark):
+    day = dt.timedelta(days=1)
+    t = dt.datetime(2020, 6, 1)
+    events = (
+        raw_frame(spark, EDGE_ROWS[:7], load_id=1, landed_at=t, first_id=1)
+        .unionByName(raw_frame(spark, EDGE_ROWS, load_id=2, landed_at=t + day, first_id=100))
+        .unionByName(raw_frame(spark, EDGE_ROWS[:3], load_id=3, landed_at=t + 2 * day, first_id=200))
+    )
+    manifest = spark.createDataFrame(
+        [(1, "Ministry-Feed"), (2, " ministry-feed")], "load_id bigint, sender string"
+    )
+    rows = {r.sender: r for r in profiling.sender_audit(events, manifest).collect()}
+    assert set(rows) == {"ministry-feed", None}
+    assert rows["ministry-feed"].loads == 2 and rows[None].loads == 1
+    overall = audit.cleaning_audit(events).first()
+    for c in audit.AUDIT_COLUMNS:
+        assert sum(getattr(r, c) for r in rows.values()) == getattr(overall, c)
+
+
+def test_backfill_counts_reopened_months(spark):
+    day = dt.timedelta(days=1)
+    t = dt.datetime(2020, 6, 1)
+    first = [("2015-01-05", "Event", "Local", "Alba", "a", "0"), ("2015-02-05", "Event", "Local", "Alba", "b", "0")]
+    backfill = [
+        ("2015-01-20", "Event", "Local", "Alba", "c", "0"),
+        ("2015-01-21", "Event", "Local", "Alba", "d", "0"),
+        ("2014-12-01", "Event", "Local", "Alba", "e", "0"),
+        ("2015-01-05", "Event", "Local", "Alba", "a", "1"),
+    ]
+    events = raw_frame(spark, first, load_id=7, landed_at=t, first_id=1).unionByName(
+        raw_frame(spark, backfill, load_id=3, landed_at=t + day, first_id=10)
+    )
+    got = {r.load_id: tuple(r)[1:] for r in profiling.backfill_by_load(events).collect()}
+    assert got == {7: (2, 2, 0, 0), 3: (3, 2, 1, 2)}
