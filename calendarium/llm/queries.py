@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calendarium.llm import language, toxicity
+from calendarium.llm import contamination, language, license_scan, mixing, sharding, toxicity
 from calendarium.llm.frames import held_out
 
 
@@ -33,3 +33,56 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang", "text")
     scored = toxicity.flag(toxicity.score(marked, model, keep=["doc_id", "held_out", "lang"]), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "flagged")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find ten-word passages of the benchmark in every document."""
+    docs, items = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    found = contamination.find_passages(docs, items, keep=["doc_id"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "spans",
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix all documents to weights 5, 2, 1 by source, 150 % of their words, no source over twice its own."""
+    each = mixing.copies_by_row(mixing.plan_copies(_table(spark, data_dir, "documents")))
+    return each.select(F.col("key").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """Put every document in a shard by its id, number the slots, and show where one more shard would put it."""
+    text, key = F.col("text"), F.col("doc_id")
+    placed = _table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        sharding.shard_of(key, shards).alias("shard"),
+        sharding.shard_of(key, shards + 1).alias("grown_shard"),
+    )
+    return sharding.number_slots(placed)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find license phrases and notices in every document; score is the best coverage of any of them."""
+    found = license_scan.scan(_table(spark, data_dir, "documents"), keep=["doc_id"])
+    base = F.filter("found", lambda x: x["exact"])
+    names = lambda spans: F.concat_ws(",", F.array_sort(F.array_distinct(F.transform(spans, lambda x: x["label"]))))
+    starts = F.transform(base, lambda x: x["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        names(base).alias("base_labels"),
+        names(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda x: x["coverage"])), F.lit(0.0)).alias("score"),
+    )
