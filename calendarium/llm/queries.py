@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calendarium.llm import contamination, language, license_scan, mixing, sharding, toxicity
+from calendarium.llm import contamination, language, license_scan, mixing, near_duplicates, sharding, toxicity
 from calendarium.llm.frames import held_out
 
 
@@ -86,3 +86,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         names(F.col("found")).alias("labels"),
         F.coalesce(F.array_max(F.transform("found", lambda x: x["coverage"])), F.lit(0.0)).alias("score"),
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class and number of links of every document: five-word shingles, similarity 0.8 or more."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents")).select("doc_id", "class_id", "links")
