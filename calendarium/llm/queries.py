@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calendarium.llm import contamination, language, license_scan, mixing, near_duplicates, sharding, toxicity
+from calendarium.llm import contamination, language, license_scan, mixing, near_duplicates, neighbours, sharding, toxicity
 from calendarium.llm.frames import held_out
 
 
@@ -91,3 +91,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and number of links of every document: five-word shingles, similarity 0.8 or more."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents")).select("doc_id", "class_id", "links")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors to each whose id is divisible by 50, searched among all."""
+    return neighbours.nearest_rows(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
