@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calendarium.llm import contamination, language, license_scan, mixing, near_duplicates, neighbours, sharding, toxicity
+from calendarium.llm import contamination, language, license_scan, mixing, near_duplicates, neighbours, personal_data, sharding, toxicity
 from calendarium.llm.frames import held_out
 
 
@@ -96,3 +96,13 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors to each whose id is divisible by 50, searched among all."""
     return neighbours.nearest_rows(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in every document: exact formats, and looser ones that boosted trees accept."""
+    docs = _table(spark, data_dir, "documents")
+    found = personal_data.personal_spans(docs, personal_data.train(docs), keep=["doc_id"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long")
+    counts = [of_kind(kind).alias(f"n_{kind}") for kind in personal_data.KINDS[:4]]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("exact")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
