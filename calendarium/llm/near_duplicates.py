@@ -45,6 +45,16 @@ def least_matches(threshold: float, tolerance: float) -> dict[int, int]:
     return needed
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Sorted numbers as steps, all high bytes first: these are mostly zero and compress well."""
+    return np.diff(numbers, prepend=np.uint32(0)).astype(">u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(">u4").ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
 def fingerprints(width: int):
     """Measure for `map_texts`: set id, MinHash values and sorted 32-bit shingle numbers of each text.
 
@@ -66,7 +76,7 @@ def fingerprints(width: int):
             for at in range(0, len(own), 2048):
                 np.minimum(least, ((own[at : at + 2048, None] * _MULTIPLIERS) >> np.uint64(32)).min(axis=0), out=least)
             signatures.append(least.astype(np.uint32).tobytes())
-            sets.append(np.unique((own >> np.uint64(32)).astype(np.uint32)).tobytes())
+            sets.append(packed(np.unique((own >> np.uint64(32)).astype(np.uint32))))
         return [ids, signatures, sets]
 
     return measure
@@ -163,7 +173,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     def compare(block: pa.Table) -> pa.Table:
         ids = block["set_id"].to_numpy()
         signatures = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint32).reshape(len(ids), HASHES)
-        numbers = [np.frombuffer(s, np.uint32) for s in block["shingles"].to_pylist()]
+        numbers = [unpacked(s) for s in block["shingles"].to_pylist()]
         links, roots = join_bucket(block["band"][0].as_py(), ids, signatures, numbers, block["copies"].to_numpy(), block["page"].to_numpy(), threshold, needed)
         some = links > 0
         return pa.table({"a": ids[some], "b": roots[some], "links": links[some]})
