@@ -131,7 +131,7 @@ def test_standardise_null_and_spaces(spark):
 
 
 LETTERS = st.text(
-    alphabet=st.sampled_from(list("abcXYZ ßẞéÉíÍøØæÆΑαΝνΤτΧχύΎ'-+:1 _.\t 　") + [MARK, "\u0001"]),
+    alphabet=st.sampled_from(list("abcXYZ ßẞéÉíÍøØæÆΑαΝνΣσςΤτΧχύΎ'-+:.1 _.\t 　") + [MARK, "\u0001"]),
     max_size=24,
 )
 

@@ -177,3 +177,67 @@ def test_a_wrong_manifest_header_fails_the_landing(spark, workdir):
     manifest = _manifest(spark, {1: "type,date,locale,locale_name,description,transferred"})
     with pytest.raises(Exception):
         landing.land_raw(spark, src, os.path.join(workdir, "raw"), manifest).collect()
+
+
+HEADER = "line_id,date,type,locale,locale_name,description,transferred\n"
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r", "\r\n"])
+def test_line_breaks_survive_landing_and_the_processed_zone(spark, workdir, line_break):
+    src = os.path.join(workdir, "inbound")
+    folder = os.path.join(src, "load_id=1")
+    os.makedirs(folder)
+    said = f"first{line_break}second"
+    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write(HEADER + f'1,2020-01-01,Event,Local,Alba,"{said}",False\n2,2020-01-02,Event,Local,Alba,next,False\n')
+    landed = landing.land_raw(spark, src, os.path.join(workdir, "raw"))
+    assert [(r.line_no, r.description) for r in landed.orderBy("line_no").collect()] == [(1, said), (2, "next")]
+    cleaned = cleaning.clean_events(landed)
+    out = os.path.join(workdir, "processed")
+    processed.write_processed_csv(cleaned, reports.monthly_summary(cleaned), out)
+    assert {r.description for r in processed.scan_processed_csv(spark, out)[0].collect()} == {f"First{line_break}Second", "Next"}
+
+
+def test_scan_fails_on_a_long_row_of_a_file_with_notes(spark, workdir):
+    write_file(workdir, 1, HEADER.strip() + ",notes\n1,2020-01-01,Event,Local,Alba,x,False,n,EXTRA\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING|MALFORMED_CSV_RECORD"):
+        landing.scan_raw_csv(spark, workdir).select("date").collect()
+
+
+def test_header_names_match_in_any_case_and_absent_columns_fail(spark, workdir):
+    write_file(os.path.join(workdir, "a"), 1, "LINE_ID,Date,Type,locale,Locale_Name,description,transferred\n1,2020-01-01,Event,Local,Alba,x,False\n")
+    row = landing.scan_raw_csv(spark, os.path.join(workdir, "a")).first()
+    assert (row.line_id, row.type, row.locale_name) == (1, "Event", "Alba")
+    write_file(os.path.join(workdir, "b"), 1, "line_id,date,locale,locale_name,description,transferred\n1,2020-01-01,Local,Alba,x,False\n")
+    with pytest.raises(ValueError, match="no column type"):
+        landing.scan_raw_csv(spark, os.path.join(workdir, "b"))
+
+
+def test_a_load_missing_from_the_manifest_lands_after_the_first_copy(spark, workdir):
+    write_file(workdir, 1, HEADER + "1,2020-01-01,Event,Local,Alba,x,False\n")
+    write_file(workdir, 2, HEADER + "2,2020-01-01,Holiday,Local,Alba,x,False\n")
+    loads = spark.createDataFrame([(1, dt.datetime(2020, 1, 1))], "load_id bigint, landed_at timestamp")
+    landed = landing.land_raw(spark, workdir, os.path.join(workdir, "raw"), loads)
+    assert landed.where("landed_at is null").count() == 0
+    assert [r.type for r in cleaning.clean_events(landed).collect()] == ["Event"]
+
+
+def test_warehouse_replaces_files_that_no_catalog_knows(spark, workdir):
+    db = "test_left_" + os.path.basename(workdir).replace("-", "_")
+    location = os.path.join(workdir, "warehouse")
+    spark.range(3).write.parquet(os.path.join(location, "holidays_cleaned"))
+    cleaned = cleaning.clean_events(raw_frame(spark))
+    stored = warehouse.load_warehouse(spark, cleaned, reports.monthly_summary(cleaned), db, location)
+    assert stored.count() == cleaned.count()
+
+
+def test_a_moved_holiday_is_off_on_its_observed_day_only(spark):
+    rows = [
+        ("2020-05-01", "Holiday", "Local", "Alba", "founding", "True"),
+        ("2020-05-04", "Transfer", "Local", "Alba", "founding moved", "False"),
+        ("2020-05-09", "Work Day", "Local", "Alba", "makes up a bridge", "False"),
+        ("2020-06-02", "Transfer", "Local", "Isla", "original unknown", "False"),
+        ("2020-06-02", "Holiday", "Local", "Isla", "another", "False"),
+    ]
+    off = reports.days_off_by_place(cleaning.clean_events(raw_frame(spark, rows)))
+    assert sorted(map(tuple, off.collect())) == [("Alba", dt.date(2020, 5, 4), 1), ("Isla", dt.date(2020, 6, 2), 2)]
