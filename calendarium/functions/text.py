@@ -42,6 +42,11 @@ CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 UNCASED = r"[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 RUNS = f"{CASED}+|{UNCASED}+"
 
+# Characters that casing rules look through when they ask whether a letter
+# ends its word: marks, modifiers, apostrophes, full stops and colons.
+_LOOKED_THROUGH = r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:\u00B7\u0387\u055F\u05F4\u2018\u2019\u2024\u2027\uFE13\uFE52\uFE55\uFF07\uFF0E\uFF1A]"
+FINAL_SIGMA = rf"(?<={CASED}{_LOOKED_THROUGH}{{0,30}})\u03A3(?!{_LOOKED_THROUGH}*{CASED})"
+
 
 @lru_cache(maxsize=1)
 def _title_exceptions() -> dict[str, str]:
@@ -119,14 +124,16 @@ def title_case(c: Column) -> Column:
     'Ss'), but it starts words only after a space.  A marked space is
     inserted at every other word start, initcap runs, and the marks are
     removed.  Mark characters already in the text are escaped first and
-    restored last, so the result is exact for any input, with one
-    regular-expression pass and no per-row lambda.  A session that turns ICU
+    restored last.  Whether a capital sigma ends its word is settled before
+    any mark can stand between it and the next letter.  A session that turns ICU
     case mappings off gets the run-by-run form, which does not depend on
     them.
     """
     if not _icu_case_mappings():
         return title_case_by_runs(c)
-    escaped = F.replace(c, F.lit(MARK), F.lit(ESCAPED_MARK))
+    small = F.replace(F.regexp_replace(c, FINAL_SIGMA, "\u03c2"), F.lit("\u03a3"), F.lit("\u03c3"))
+    settled = F.when(F.contains(c, F.lit("\u03a3")), small).otherwise(c)
+    escaped = F.replace(settled, F.lit(MARK), F.lit(ESCAPED_MARK))
     marked = F.regexp_replace(escaped, WORD_START, MARK + " ")
     titled = F.replace(F.initcap(marked), F.lit(MARK + " "), F.lit(""))
     return F.replace(titled, F.lit(ESCAPED_MARK), F.lit(MARK))
