@@ -85,3 +85,16 @@ def sample_reports(cleaned: DataFrame, k: int = 5) -> DataFrame:
     kept = ranked.where((F.col("report") != "top_months") | (F.col("_rank") <= k))
     rank_of_report = F.array_position(F.array(*[F.lit(r) for r in SAMPLE_REPORTS]), F.col("report"))
     return kept.orderBy(rank_of_report, "_rank").select("report", "key", "total")
+
+
+DAY_OFF_TYPES = ("Holiday", "Additional", "Bridge", "Transfer")
+
+
+def days_off_by_place(cleaned: DataFrame) -> DataFrame:
+    """Each place and day that is off, with the number of entries that say so.
+
+    A moved holiday is off on the day of its transfer entry only, whether or
+    not its original entry is known; events and work days change nothing.
+    """
+    off = cleaned.where(~F.col("transferred") & F.col("type").isin(*DAY_OFF_TYPES))
+    return off.groupBy("locale_name", "date").agg(F.count(F.lit(1)).alias("entries"))

@@ -114,6 +114,11 @@ def sort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sort_summary(reports.monthly_summary(cleaned_events(spark, data_dir)))
 
 
+def days_off_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places and days that are actually off, a moved holiday on its observed day only."""
+    return reports.days_off_by_place(cleaned_events(spark, data_dir))
+
+
 def count_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.count_by_type(cleaned_events(spark, data_dir))
 
