@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -55,17 +55,20 @@ def map_texts(
     """
     names = {f.name for f in fields}
     kept = [c for c in (rows.columns if keep is None else keep) if c not in names]
-    schema = T.StructType([rows.schema[c] for c in kept] + fields)
     kinds = [to_arrow(f.dataType) for f in fields]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [measure(data, offsets) for _, _, data, offsets in text_blocks(batch.column(len(kept)))]
-            new = [pa.concat_arrays([pa.array(p[k], kinds[k]) for p in parts]) if parts else pa.array([], kinds[k]) for k in range(len(fields))]
-            yield pa.RecordBatch.from_arrays(batch.columns[: len(kept)] + new, names=[*kept, *(f.name for f in fields)])
-
-    source = rows.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").cast("string").alias("_text"))
-    return source.mapInArrow(run, schema)
+    def run(column: pa.Array) -> pa.Array:
+        parts = []
+        for _, _, data, offsets in text_blocks(column):
+            found = [pa.array(values, kind) for values, kind in zip(measure(data, offsets), kinds)]
+            parts.append(pa.StructArray.from_arrays(found, names=[f.name for f in fields]))
+        return pa.concat_arrays(parts) if parts else pa.array([], to_arrow(T.StructType(fields)))
+
+    # Only the text goes to Python; being called nondeterministic keeps the
+    # optimiser from working it out once for each use.
+    measured = F.arrow_udf(run, T.StructType(fields)).asNondeterministic()
+    source = rows.select(*[F.col(f"`{c}`") for c in kept], measured(F.col(f"`{text}`").cast("string")).alias("_measured"))
+    return source.select(*[F.col(f"`{c}`") for c in kept], *[F.col(f"_measured.`{f.name}`") for f in fields])
 
 
 def to_arrow(kind: T.DataType) -> pa.DataType:
