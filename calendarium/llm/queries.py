@@ -28,8 +28,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     calibrated for the document's language.
     """
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.train(docs.where(~held_out(F.col("doc_id"))).join(labels, "doc_id"))
+    model = toxicity.train(docs, _table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))))
     marked = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang", "text")
     scored = toxicity.flag(toxicity.score(marked, model, keep=["doc_id", "held_out", "lang"]), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "flagged")

@@ -92,7 +92,8 @@ class _Network:
 
 
 def train(
-    rows: DataFrame,
+    texts: DataFrame,
+    labels: DataFrame,
     text: str = "text",
     label: str = "toxic",
     lang: str = "lang",
@@ -106,17 +107,24 @@ def train(
     """Fit the network on about `per_class` whole texts of either label (0 and 1).
 
     A quarter of the sample is kept from training and sets each language's
-    threshold.  Scores are moved to the share of toxic rows in `rows`, so
-    they read as probabilities there.  Without rows of both labels every text
-    scores the share of label 1, or 0 if there are no labels.
+    threshold.  Scores are moved to the share of toxic keys in `labels`, so
+    they read as probabilities there.  Without texts of both labels every text
+    scores the share of label 1, or 0 if there are no labels.  Of several
+    labels of a key the largest counts, and one text stands for a repeated key.
+
+    The sample is drawn from the labels, so only its own texts are moved: it
+    is broadcast, being bounded by `per_class`.
     """
-    labelled = rows.where(F.col(label).isin(0, 1)).select(F.col(label).alias("label"), F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text"))
-    count = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    known = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("key")).agg(F.max(label).alias("label"))
+    count = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     share = count.get(1, 0) / max(1, sum(count.values()))
     fields = [T.StructField("words", T.ArrayType(T.IntegerType())), T.StructField("stems", T.ArrayType(T.IntegerType()))]
-    sample = map_texts(bounded_sample(labelled, "label", "key", per_class), "text", fields, _as_lists, ["key", "label", "lang"])
+    chosen = F.broadcast(bounded_sample(known, "label", "key", per_class))
+    found = texts.select(F.col(key).alias("key"), F.struct(F.col(lang).alias("lang"), F.col(text).alias("text")).alias("row")).join(chosen, "key")
+    each = found.groupBy("key", "label").agg(F.min("row").alias("row")).select("key", "label", "row.*")
+    sample = map_texts(each, "text", fields, _as_lists, ["key", "label", "lang"])
     got = sample.toPandas().sort_values(["key", "label"], kind="stable", ignore_index=True)
-    labels = got["label"].to_numpy(int)
+    marks = got["label"].to_numpy(int)
     held = np.arange(len(got)) % 4 == 3
 
     def compact(column: str) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -133,15 +141,15 @@ def train(
     (word_rows, word_ids), (stem_rows, stem_ids) = compact("words"), compact("stems")
     net = _Network(int(word_rows.max()) + 1, int(stem_rows.max()) + 1, dim, filters, seed)
     thresholds: dict[str | None, float] = {None: 0.5}
-    if 0 < share < 1 and 0 < labels.sum() < len(labels):
+    if 0 < share < 1 and 0 < marks.sum() < len(marks):
         order = np.random.default_rng(seed)
         for epoch in range(epochs):
             for i in order.permutation(np.flatnonzero(~held)):
-                net.learn(word_ids[i], stem_ids[i], labels[i], 0.1 / (1 + epoch))
-        shift = np.log(share / (1 - share)) - np.log(labels.mean() / (1 - labels.mean()))
+                net.learn(word_ids[i], stem_ids[i], marks[i], 0.1 / (1 + epoch))
+        shift = np.log(share / (1 - share)) - np.log(marks.mean() / (1 - marks.mean()))
         scores = np.array([net.forward(word_ids[i], stem_ids[i])[0] for i in np.flatnonzero(held)]) + shift
-        weight = np.where(labels[held] == 1, share / labels.mean(), (1 - share) / (1 - labels.mean()))
-        thresholds = _thresholds(1 / (1 + np.exp(-np.clip(scores, -30, 30))), labels[held], weight, got["lang"][held].to_numpy(object))
+        weight = np.where(marks[held] == 1, share / marks.mean(), (1 - share) / (1 - marks.mean()))
+        thresholds = _thresholds(1 / (1 + np.exp(-np.clip(scores, -30, 30))), marks[held], weight, got["lang"][held].to_numpy(object))
         bias = float(net.params[-1][0] + shift)
     else:
         net.params[-2][:] = 0
