@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,17 +117,17 @@ def train(
     known = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("key")).agg(F.max(label).alias("label"))
     count = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     share = count.get(1, 0) / max(1, sum(count.values()))
-    fields = [T.StructField("words", T.ArrayType(T.IntegerType())), T.StructField("stems", T.ArrayType(T.IntegerType()))]
+    fields = [T.StructField("words", T.BinaryType()), T.StructField("stems", T.BinaryType())]
     chosen = F.broadcast(bounded_sample(known, "label", "key", per_class))
     found = texts.select(F.col(key).alias("key"), F.struct(F.col(lang).alias("lang"), F.col(text).alias("text")).alias("row")).join(chosen, "key")
     each = found.groupBy("key", "label").agg(F.min("row").alias("row")).select("key", "label", "row.*")
-    sample = map_texts(each, "text", fields, _as_lists, ["key", "label", "lang"])
+    sample = map_texts(each, "text", fields, _as_bytes, ["key", "label", "lang"])
     got = sample.toPandas().sort_values(["key", "label"], kind="stable", ignore_index=True)
     marks = got["label"].to_numpy(int)
     held = np.arange(len(got)) % 4 == 3
 
     def compact(column: str) -> tuple[np.ndarray, list[np.ndarray]]:
-        texts = [np.asarray(ids, np.int32) for ids in got[column]]
+        texts = [np.frombuffer(ids, np.int32) for ids in got[column]]
         seen = np.zeros(BUCKETS, np.int32)
         for i in np.flatnonzero(~held):
             seen[np.unique(texts[i])] += 1
@@ -158,9 +157,10 @@ def train(
     return ToxicityModel(word_rows, stem_rows, spread(net.params[0]), spread(net.params[1]), net.params[-3], net.params[-2], bias, thresholds)
 
 
-def _as_lists(data: np.ndarray, offsets: np.ndarray) -> list:
+def _as_bytes(data: np.ndarray, offsets: np.ndarray) -> list:
+    """Each text's buckets as 32-bit numbers in one value: far smaller on the driver than lists."""
     whole, stems, bounds = word_buckets(data, offsets)
-    return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(x, pa.int32())) for x in (whole, stems)]
+    return [[x[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])] for x in (whole, stems)]
 
 
 def _thresholds(scores: np.ndarray, labels: np.ndarray, weight: np.ndarray, langs: np.ndarray) -> dict[str | None, float]:
