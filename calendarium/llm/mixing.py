@@ -139,11 +139,11 @@ def copies_by_row(plan: DataFrame) -> DataFrame:
 
 def take_copies(documents: DataFrame, plan: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
     """The mix itself: each document as often as the plan takes it, with its own columns."""
-    names = documents.columns
-    marked = documents.withColumn("_text_hash", F.xxhash64(F.col(text))).dropDuplicates([key, source, "_text_hash"])
-    wanted = plan.where("copies > 0").select(F.col("key").alias("_key"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"), "copies")
-    same = marked[key].eqNullSafe(F.col("_key")) & marked[source].eqNullSafe(F.col("_source")) & (F.col("_text_hash") == F.col("_hash"))
-    return marked.join(wanted, same).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select(*names)
+    place = F.struct(F.col(key).alias("key"), F.col(source).cast("string").alias("source"), F.xxhash64(text).alias("text_hash"))
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
+    marked = documents.select(place.alias("place"), row.alias("row")).dropDuplicates(["place"])
+    wanted = plan.where("copies > 0").select(F.struct("key", "source", "text_hash").alias("place"), "copies")
+    return marked.join(wanted, "place").select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
 
 
 def _small(table: DataFrame, most_rows: int = 100_000) -> DataFrame:

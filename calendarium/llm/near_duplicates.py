@@ -9,7 +9,6 @@ hands on counts and one edge for each member, never its pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from math import comb
 
 import numpy as np
@@ -148,13 +147,14 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id", width: int = 5, threshold: float = 0.8, tolerance: float = 1e-4) -> DataFrame:
-    """One row for each document: key, class_id, links, set_id and text_hash.
+    """One row for each document: key, class_id, links, set_id, component and text_hash.
 
     Documents of one class are linked, directly or through others, by a
     similarity of at least `threshold`; class_id is the least key among them.
     `links` counts the other documents that are that similar to this one,
     copies included.  A text without words, null too, is a class of its own
-    with no links (its set_id is null).
+    with no links (its set_id is null).  Where keys are null or repeat, classes
+    may share a class_id; `component` always tells them apart.
     """
     fields = [T.StructField("set_id", T.LongType()), T.StructField("signature", T.BinaryType()), T.StructField("shingles", T.BinaryType())]
     texts = stored(map_texts(documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")), "text", fields, fingerprints(width), ["key", "text_hash"]), "fingerprints")
@@ -184,21 +184,26 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     links = found.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
     classes = sets.select("set_id", "copies", "least_key").join(grouped, "set_id", "left").join(links, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = classes.groupBy("component").agg(F.min("least_key").alias("class_id"))
-    classes = classes.join(least, "component").select("set_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    classes = classes.join(least, "component").select("set_id", "component", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
     out = texts.select("key", "set_id", "text_hash").join(classes, "set_id", "left")
     alone = F.col("set_id").isNull()
-    return out.select(F.col("key").alias(key), F.when(alone, F.col("key")).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("links", F.lit(0)).cast("long").alias("links"), "set_id", "text_hash")
+    return out.select(F.col("key").alias(key), F.when(alone, F.col("key")).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("links", F.lit(0)).cast("long").alias("links"), "set_id", "component", "text_hash")
 
 
 def one_of_each(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Keep one document of each class, the one of the least key, with its own columns.
 
     Documents without words are no copies of anything: all of them stay.
+    Keys may be null or repeat: texts decide what is a copy.
     """
     classes = near_duplicates(documents, text, key).where("set_id is not null")
-    first = classes.groupBy("class_id").agg(F.min(F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), "text_hash")).alias("kept"))
-    kept = first.select(F.col("kept.key").alias("_key"), F.col("kept.text_hash").alias("_kept_hash"))
+    least = F.min(F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), "text_hash"))
+    kept = classes.groupBy("component").agg(least.alias("kept")).select(F.struct("kept.key", "kept.text_hash").alias("place"))
     worded = F.coalesce(F.col(text).rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"), F.lit(False))
-    marked = documents.where(worded).withColumn("_text_hash", F.xxhash64(text))
-    chosen = marked.join(kept, (F.col("_text_hash") == F.col("_kept_hash")) & F.col(key).eqNullSafe(F.col("_key")), "left_semi")
-    return chosen.dropDuplicates(["_text_hash", key]).drop("_text_hash").unionByName(documents.where(~worded))
+    rows = documents.select(
+        F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash")).alias("place"),
+        F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
+        worded.alias("worded"),
+    )
+    chosen = rows.where("worded").dropDuplicates(["place"]).join(kept, "place", "left_semi")
+    return chosen.select("row").union(rows.where("not worded").select("row")).select("row.*")

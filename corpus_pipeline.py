@@ -24,8 +24,14 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text or letters: no language can be told."""
-    found = language.identify(_packed(docs), language.train(docs), keep=["doc"])
+    """Drop documents without text or letters: no language can be told.
+
+    If no document names its language there is nothing to learn from, and all stay.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs
+    found = language.identify(_packed(docs), model, keep=["doc"])
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select("doc.*")
 
 
@@ -46,7 +52,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the shard of each document's id."""
+    """Add the shard of each document's id, in place of any column `shard`."""
     return docs.withColumn("shard", sharding.shard_of(F.col("doc_id"), SHARDS))
 
 
