@@ -126,5 +126,5 @@ def test_backfill_counts_reopened_months(spark):
     events = raw_frame(spark, first, load_id=7, landed_at=t, first_id=1).unionByName(
         raw_frame(spark, backfill, load_id=3, landed_at=t + day, first_id=10)
     )
-    got = {r.load_id: tuple(r)[1:] for r in profiling.backfill_by_load(events).collect()}
+    got = {r.load_id: tuple(r)[2:] for r in profiling.backfill_by_load(events).collect()}
     assert got == {7: (2, 2, 0, 0), 3: (3, 2, 1, 2)}
