@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from calendarium.llm.frames import stored
 
-BUCKET_UNITS = 20_000
+BUCKET_UNITS = 2_000
 FAN_IN = 1_000
 
 
