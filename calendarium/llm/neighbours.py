@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from calendarium.llm.frames import stored
 
-BLOCK = 4_000
-FINDS = 10
+BLOCK = 250
+FINDS = 16
 
 
 def usable(vector: Column) -> Column:
@@ -102,8 +102,13 @@ def descend(points: DataFrame, graph: DataFrame, degree: int) -> DataFrame:
     return stored(_nearest(graph.union(found), degree), "graph")
 
 
-def build_graph(points: DataFrame, degree: int = 16, tables: int = 14, rounds: int = 6, settled: float = 0.05, seed: int = 5) -> DataFrame:
-    """Neighbour graph (id, near, score) of points (id, unit); ends when a round changes few edges."""
+def build_graph(points: DataFrame, degree: int = 32, tables: int = 14, rounds: int = 10, settled: float = 0.02, seed: int = 5) -> DataFrame:
+    """Neighbour graph (id, near, score) of points (id, unit); ends when a round changes few edges.
+
+    The first graph only gives the rounds a start: its blocks stay small
+    however many points there are.  Where vectors have many independent
+    directions, a much smaller degree leaves the rounds standing still.
+    """
     graph = first_graph(points, degree, tables, seed)
     for _ in range(rounds):
         better = descend(points, graph, degree)
@@ -120,7 +125,7 @@ def cosine(a: Column, b: Column) -> Column:
     return dot(a, b) / (F.sqrt(dot(a, a)) * F.sqrt(dot(b, b)))
 
 
-def search(queries: DataFrame, points: DataFrame, graph: DataFrame, beam: int = 48, steps: int = 12) -> DataFrame:
+def search(queries: DataFrame, points: DataFrame, graph: DataFrame, beam: int = 128, steps: int = 12) -> DataFrame:
     """Greedy graph search for queries (query, asked) that are points themselves.
 
     Each query keeps its `beam` best points so far; every step looks at the
