@@ -54,7 +54,7 @@ def _best(scores: np.ndarray, ids: np.ndarray, most: int, floor: np.ndarray | No
 
 
 def first_graph(points: DataFrame, degree: int, tables: int, seed: int) -> DataFrame:
-    """Neighbours within cells of random hyperplanes; a crowded cell is split into blocks of about `BLOCK`."""
+    """Neighbours within cells of random hyperplanes; a crowded cell is split into blocks of about `BLOCK`, differently in each table."""
     bits = max(0, int(np.ceil(np.log2(max(1, points.count() / BLOCK)))))
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +67,7 @@ def first_graph(points: DataFrame, degree: int, tables: int, seed: int) -> DataF
 
     placed = points.select("id", "unit").mapInArrow(cells, "id long, cells array<long>").select("id", F.explode("cells").alias("cell"))
     sizes = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    blocks = placed.join(sizes, "cell").select("id", F.xxhash64("cell", F.pmod(F.xxhash64("id"), "blocks")).alias("block"))
+    blocks = placed.join(sizes, "cell").select("id", F.xxhash64("cell", F.pmod(F.xxhash64("id", "cell"), "blocks")).alias("block"))
 
     def near(block: pa.Table) -> pa.Table:
         vectors = _matrix(block["unit"])
