@@ -2,8 +2,9 @@
 
 Generators propose overlapping spans with high recall.  Those that meet an
 exact format are kept as they are and teach the trees, from their shape and
-their surroundings, what personal data looks like here; looser candidates are
-added where the trees are sure enough.
+their surroundings, what personal data looks like here, also rewritten the way
+people write addresses and numbers loosely; looser candidates are added where
+the trees are sure enough.
 """
 
 from __future__ import annotations
@@ -89,6 +90,24 @@ def features(text: str, start: int, end: int) -> list[float]:
     ]
 
 
+def loosened(text: str, kind: int, start: int, end: int) -> list[tuple[str, int, int]]:
+    """An exact address or phone number in looser forms, each as (text around it, start, end).
+
+    An address is written out (`name (at) host (dot) com`); a phone number
+    loses its plus sign, then its country code too.
+    """
+    span, forms = text[start:end], []
+    if kind == 0:
+        name, host = span.split("@", 1)
+        at, dot = ((" (at) ", " (dot) "), ("(at)", "."), (" [at] ", " [dot] "), (" (at) ", "."))[len(span) % 4]
+        forms = [name + at + host.replace(".", dot)]
+    elif kind == 3:
+        local = re.sub(r"^\+[0-9]+[ .-]*", "", span)
+        forms = [span[1:]] + [local] * (sum(c.isdigit() for c in local) >= 7)
+    before, after = text[max(0, start - 24) : start], text[end : end + 8]
+    return [(before + form + after, len(before), len(before) + len(form)) for form in forms]
+
+
 @dataclass(frozen=True)
 class Trees:
     """Boosted trees of depth two over numeric features; `thresholds` is the least probability of each kind."""
@@ -155,7 +174,10 @@ def train(documents: DataFrame, text: str = "text", key: str = "doc_id", most_te
     """Fit the trees on the candidates of about `most_texts` texts.
 
     A candidate counts as personal data if an exact format covers its digits
-    or if it is a token that follows its name (`token = ...`).
+    or if it is a token that follows its name (`token = ...`); so do the
+    looser forms of exact addresses and phone numbers.  Other candidates count
+    as none, but those that follow a word such as `phone` or `mail` may well
+    be personal data and teach nothing.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,9 +186,17 @@ def train(documents: DataFrame, text: str = "text", key: str = "doc_id", most_te
             for value in batch.column(0).to_pylist():
                 spans = exact_spans(value)
                 for kind, start, end in candidates(value):
-                    rows.append(features(value, start, end))
-                    kinds.append(kind)
-                    labels.append(int(any(a <= start + 1 and end <= b for _, a, b in spans) or (kind == 4 and bool(_NAMED.search(value[max(0, start - 24) : start])))))
+                    before = value[max(0, start - 24) : start]
+                    label = any(a <= start + 1 and end <= b for _, a, b in spans) or (kind == 4 and bool(_NAMED.search(before)))
+                    if label or kind == 4 or not _CUES.search(before):
+                        rows.append(features(value, start, end))
+                        kinds.append(kind)
+                        labels.append(int(label))
+                for kind, *span in spans:
+                    for form in loosened(value, kind, *span):
+                        rows.append(features(*form))
+                        kinds.append(kind)
+                        labels.append(1)
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.int32()), pa.array(kinds, pa.int32())], names=["x", "y", "kind"])
 
     known = documents.where(F.col(text).isNotNull()).select(F.lit(1).alias("all"), F.col(key).alias("key"), F.col(text).alias("text"))
