@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,28 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, groups: list[str], order: list[Column], place: str = "place") -> DataFrame:
+    """Number the rows of each group from 0 in the given order, without a gap.
+
+    Rows are sorted over all tasks by range and stored; each task's part of a
+    group is moved on by the rows before it, so no task holds a whole group.
+    Null is a group like any other.  Rows that tie are numbered in any order.
+    """
+    keys = [F.col(g).asc_nulls_first() for g in groups] + order + [F.col("_tie")]
+    spread = rows.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    placed = stored(spread.drop("_tie").withColumn("_id", F.monotonically_increasing_id()), "numbered")
+    # The upper bits of the id are the task, the lower ones count its rows.
+    task = F.shiftright("_id", 33)
+    parts = placed.groupBy(*groups, task.alias("_part")).agg(F.count(F.lit(1)).alias("_count"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    moved = F.coalesce(F.sum("_count").over(earlier), F.lit(0)) - F.col("_first")
+    starts = parts.select(*[F.col(g).alias(f"_{g}") for g in groups], "_part", moved.alias("_moved"))
+    same = task == F.col("_part")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_{g}"))
+    return placed.join(starts, same).withColumn(place, F.col("_id") + F.col("_moved")).select(*rows.columns, place)
+
+
 def map_texts(
     rows: DataFrame,
     text: str,

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calendarium.llm import contamination, language, license_scan, mixing, near_duplicates, neighbours, personal_data, sharding, toxicity
+from calendarium.llm import contamination, language, license_scan, manifest, mixing, near_duplicates, neighbours, packing, personal_data, resampling, sharding, toxicity
 from calendarium.llm.frames import held_out
 
 
@@ -105,3 +107,32 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     of_kind = lambda kind: F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long")
     counts = [of_kind(kind).alias(f"n_{kind}") for kind in personal_data.KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("exact")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Pack the token ids of all documents into sequences of 1024; the vocabulary is a file, by default in TOKENIZER_DIR."""
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(_table(spark, data_dir, "documents"), file)
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest all documents into one root, by language, and check every document against it.
+
+    To show that changes are found, the text of about a third of them is put in lower case (A-Z)
+    before it is checked; those of them that had capitals fail.
+    """
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = _table(spark, data_dir, "documents").select(*columns)
+    lowered = manifest.row_digest([F.translate("text", capitals, capitals.lower()) if c == "text" else F.col(c) for c in columns])
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    built = manifest.build_manifest(docs.withColumn("changed", F.when(changed, lowered)), columns, by="lang", order="doc_id", keep=["doc_id", "changed"])
+    claims = built.leaves.join(built.trees.select("tree", "subroot"), "tree").withColumn("claim", F.coalesce("changed", "leaf"))
+    found = manifest.prove(built, claims, ["doc_id", "leaf", "subroot"], "claim")
+    return found.select("doc_id", "leaf", "subroot", F.lit(built.root).alias("root"), "proof_sha256", "folded_root", (F.col("folded_root") == F.lit(built.root)).alias("verified"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh all documents by their likeness to the benchmark's texts and draw a quarter of them."""
+    drawn = resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

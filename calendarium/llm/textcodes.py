@@ -56,6 +56,11 @@ def _word_bytes() -> np.ndarray:
     return np.where(inside, codes | np.uint64(1), np.uint64(0))
 
 
+def is_word_byte() -> np.ndarray:
+    """Per byte value whether it stands inside a word."""
+    return _word_bytes() != 0
+
+
 @cache
 def _powers(length: int, base: int) -> np.ndarray:
     out = np.full(length, base, np.uint64)
