@@ -11,6 +11,7 @@ its length and its number among the pieces of that length.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections import Counter
 from functools import lru_cache
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from calendarium.llm.frames import map_texts, numbered, stored
+from calendarium.llm.interning import intern_spans
 
 SEQUENCE = 1024
 END_OF_DOCUMENT = 2
@@ -31,9 +33,9 @@ PIECES = T.ArrayType(
 
 
 class Stretches:
-    """Token ids of stretches of text, remembered as little-endian 32-bit numbers."""
+    """Token ids of stretches of text, as little-endian 32-bit numbers; short ones are remembered until memory is full."""
 
-    most_entries, most_bytes = 400_000, 64
+    most_entries, most_bytes = 1_000_000, 64
 
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
@@ -42,24 +44,34 @@ class Stretches:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
 
-    def ids(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-        """The ids of each text of a block."""
-        whole, cuts = data.tobytes(), token_cuts(data, offsets)
-        places = cuts.tolist()
-        parts = [whole[a:b] for a, b in zip(places, places[1:])]
-        known = self.known
-        new = list({p for p in parts if p not in known})
-        if len(known) + len(new) > self.most_entries:
-            known.clear()
-            new = list(set(parts))
-        found = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-        known.update(zip(new, [np.array(e.ids, "<u4").tobytes() for e in found]))
-        packed = [known[p] for p in parts]
-        for p in new:
-            if len(p) > self.most_bytes:
-                del known[p]
-        bounds = np.searchsorted(cuts, offsets).tolist()
-        return [b"".join(packed[a:b]) for a, b in zip(bounds, bounds[1:])]
+    def encoded(self, stretches: list[bytes]) -> list[bytes]:
+        """The ids of different stretches."""
+        found = [self.known.get(s) for s in stretches]
+        missing = [k for k, ids in enumerate(found) if ids is None]
+        encoded = self.tokenizer.encode_batch_fast([stretches[k].decode() for k in missing], add_special_tokens=False)
+        for k, e in zip(missing, encoded):
+            found[k] = array("I", e.ids).tobytes()
+            if len(stretches[k]) <= self.most_bytes and len(self.known) < self.most_entries:
+                self.known[stretches[k]] = found[k]
+        return found
+
+    def ids(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        """The ids of each text of a block; each different stretch is looked up once."""
+        cuts, whole = token_cuts(data, offsets), data.tobytes()
+        starts, sizes = cuts[:-1], np.diff(cuts)
+        slots, table = intern_spans(np.concatenate([data, np.zeros(8, np.uint8)]), starts, sizes)
+        used = np.flatnonzero(table >= 0)
+        first = starts[table[used]]
+        found = self.encoded([whole[a:b] for a, b in zip(first.tolist(), (first + sizes[table[used]]).tolist())])
+        flat, lengths = np.frombuffer(b"".join(found), "<u4"), np.array([len(f) // 4 for f in found], np.int64)
+        number = np.zeros(len(table), np.int64)
+        number[used] = np.arange(len(used))
+        number = number[slots]
+        ends = np.cumsum(lengths[number])
+        shift = (np.cumsum(lengths) - lengths)[number] - (ends - lengths[number])
+        out = flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(shift, lengths[number])]
+        bounds = np.concatenate([[0], ends])[np.searchsorted(cuts, offsets)].tolist()
+        return [out[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
 def token_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -110,7 +122,7 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, text: str = "text",
     end = np.array([end_id], "<u4").tobytes()
 
     def measure(data: np.ndarray, offsets: np.ndarray) -> list:
-        return [[cut_pieces(ids + end, capacity) for ids in _stretches(shared.value).ids(data, offsets)]]
+        return [[cut_pieces(ids.tobytes() + end, capacity) for ids in _stretches(shared.value).ids(data, offsets)]]
 
     new = {f.name for f in PIECES.elementType.fields}
     kept = [c for c in (documents.columns if keep is None else keep) if c not in new]
