@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from calendarium.llm.frames import stored
 
@@ -66,6 +67,26 @@ def pivot(size: np.ndarray, chance: np.ndarray, draw: np.random.Generator) -> tu
     return np.array(chances), last
 
 
+def settle_last(size: np.ndarray, chance: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    """Change some whole choices so that the words taken come as near to the expected ones as they can.
+
+    Rounding the last unit leaves a difference; from the largest unit to the
+    smallest, each one whose change makes it smaller is changed.
+    """
+    taken, over = taken.copy(), float((size * (taken - chance)).sum())
+    for unit in np.argsort(-size, kind="stable").tolist():
+        change = size[unit] * (1 - 2 * taken[unit])
+        if abs(over + change) < abs(over) - 1e-6:
+            taken[unit], over = 1 - taken[unit], over + change
+    return taken
+
+
+def row_hash(documents: DataFrame) -> Column:
+    """Hash of all columns of a row, by which rows that differ anywhere are told apart; maps have no hash and are left out."""
+    columns = [F.col(f"`{f.name}`") for f in documents.schema.fields if not isinstance(f.dataType, T.MapType)]
+    return F.xxhash64(*columns, *[c.isNull() for c in columns])
+
+
 def plan_copies(
     documents: DataFrame,
     text: str = "text",
@@ -78,46 +99,47 @@ def plan_copies(
 ) -> DataFrame:
     """How many copies of each document a mix takes so that each source gives its target of words.
 
-    One row for each distinct (key, source, text), with `rows`, how often it
+    One row for each distinct document, by key and `row_hash`, with `rows`, how often it
     occurs, and `copies`, how many the mix takes of those together.  A
     document is copied its expected number of times, rounded up or down.  Each
     bucket of a source settles its own documents and leaves one open; these
     meet in wider and wider groups up to one a source, whose last document is
-    rounded to the nearer side: a source's words differ from its target by
-    half a document at most.  The key, not the
+    rounded to the nearer side and whose small ones make up for the difference: a source's words
+    differ from its target by half a document at most.  The key, not the
     layout of the input, decides buckets and draws, so reruns agree.
     Documents without words keep their whole number of expected copies.
     """
-    read = documents.select(F.col(key).alias("key"), F.col(source).cast("string").alias("source"), word_count(F.col(text)).alias("size"), F.xxhash64(F.col(text)).alias("text_hash"))
-    units = stored(read.groupBy("key", "source", "size", "text_hash").agg(F.count(F.lit(1)).alias("rows")), "mix-units")
+    read = documents.select(F.col(key).alias("key"), F.col(source).cast("string").alias("source"), word_count(F.col(text)).alias("size"), row_hash(documents).alias("row_hash"))
+    units = stored(read.groupBy("key", "source", "size", "row_hash").agg(F.count(F.lit(1)).alias("rows")), "mix-units")
     targets = stored(source_targets(units, weights, share, most).withColumn("buckets", F.ceil(F.col("rows") / BUCKET_UNITS)), "mix-targets")
     groups = targets.agg(F.max("buckets")).first()[0] or 1
     matched = units.join(_small(targets.withColumnsRenamed({"source": "_source", "rows": "_rows"})), F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "_rows")
     expected = F.when(F.col("source_size") > 0, F.col("rows") * F.col("target") / F.col("source_size")).otherwise(0.0)
     matched = matched.withColumn("copies", F.floor(expected + 1e-9)).withColumn("chance", F.greatest(F.lit(0.0), expected - F.col("copies")))
     matched = matched.withColumn("chance", F.when((F.col("size") > 0) & (F.col("chance") > 1e-9), F.col("chance")).otherwise(0.0))
-    order = F.xxhash64("key", "text_hash", F.lit(seed))
+    order = F.xxhash64("key", "row_hash", F.lit(seed))
     level = matched.withColumn("order", order).withColumn("bucket", F.pmod("order", F.col("buckets")))
     schema, done = level.schema, []
     while True:
         root = groups <= 1
 
-        def settle(rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.sort_values(["size", "order", "key"], ascending=False, ignore_index=True)
-            open_ = np.flatnonzero(rows["chance"].to_numpy() > 0)
+        def settle(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by([(c, "descending") for c in ("size", "order", "key")])
+            size, chance, copies = (rows[c].to_numpy().copy() for c in ("size", "chance", "copies"))
+            open_ = np.flatnonzero(chance > 0)
             if len(open_):
-                draw = np.random.default_rng([seed, len(open_), int(rows["order"][open_[0]]) & 0xFFFFFFFF])
-                chance, last = pivot(rows["size"].to_numpy(float)[open_], rows["chance"].to_numpy()[open_], draw)
+                draw = np.random.default_rng([seed, len(open_), rows["order"][int(open_[0])].as_py() & 0xFFFFFFFF])
+                found, last = pivot(size[open_].astype(float), chance[open_], draw)
                 if root:
-                    chance[last] = float(chance[last] >= 0.5)
-                copies = rows["copies"].to_numpy().copy()
-                copies[open_] += (chance == 1).astype(np.int64)
-                chance[chance == 1] = 0
-                rows["copies"] = copies
-                rows.loc[open_, "chance"] = chance
+                    found[last] = float(found[last] >= 0.5)
+                    found = settle_last(size[open_].astype(float), chance[open_], found)
+                copies[open_] += (found == 1).astype(np.int64)
+                chance[open_] = np.where(found == 1, 0, found)
+            for name, values in (("chance", chance), ("copies", copies)):
+                rows = rows.set_column(rows.schema.get_field_index(name), name, pa.array(values))
             return rows
 
-        settled = stored(level.groupBy("source", "bucket").applyInPandas(settle, schema), "mix-level")
+        settled = stored(level.groupBy("source", "bucket").applyInArrow(settle, schema), "mix-level")
         done.append(settled.where("chance = 0"))
         if root:
             break
@@ -126,7 +148,7 @@ def plan_copies(
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
-    return out.select("key", "source", "text_hash", "size", "rows", "source_size", "target", "copies")
+    return out.select("key", "source", "row_hash", "size", "rows", "source_size", "target", "copies")
 
 
 def copies_by_row(plan: DataFrame) -> DataFrame:
@@ -137,12 +159,13 @@ def copies_by_row(plan: DataFrame) -> DataFrame:
     return each.withColumn("copies", F.floor(F.col("copies") / F.col("rows")) + extra).drop("_from", "_row", "rows")
 
 
-def take_copies(documents: DataFrame, plan: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
-    """The mix itself: each document as often as the plan takes it, with its own columns."""
-    place = F.struct(F.col(key).alias("key"), F.col(source).cast("string").alias("source"), F.xxhash64(text).alias("text_hash"))
+def take_copies(documents: DataFrame, plan: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The mix itself: each of the documents that were planned, as often as the plan takes it, with its own columns."""
+    place = F.struct(F.col(key).alias("key"), row_hash(documents).alias("row_hash"))
     row = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
+    # Rows of one place are alike in every column, so any of them stands for all.
     marked = documents.select(place.alias("place"), row.alias("row")).dropDuplicates(["place"])
-    wanted = plan.where("copies > 0").select(F.struct("key", "source", "text_hash").alias("place"), "copies")
+    wanted = plan.where("copies > 0").select(F.struct("key", "row_hash").alias("place"), "copies")
     return marked.join(wanted, "place").select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
 
 
