@@ -10,8 +10,10 @@ the trees are sure enough.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right, insort
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,31 @@ _NAMED = re.compile(r"(?:token|secret|passw(?:or)?d|api[_-]?key|key)\W{1,6}$", r
 _CUES = re.compile(r"tel|phone|call|fax|mobile|mail|contact|card|token|secret|passw|key", re.IGNORECASE)
 
 
+class Ground:
+    """Stretches of a text that do not overlap, in order, to see quickly whether another touches one."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]] = ()) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted(spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def touches(self, start: int, end: int) -> bool:
+        at = bisect_left(self.starts, end)
+        return at > 0 and self.ends[at - 1] > start
+
+
+def covered(spans: list[tuple[int, int, int]], wanted: list[tuple[int, int, int]]) -> list[bool]:
+    """Whether one span alone covers each wanted one, all but its first character at least."""
+    furthest = sorted((a, b) for _, a, b in spans)
+    starts, ends = [a for a, _ in furthest], list(accumulate((b for _, b in furthest), max))
+    return [(at := bisect_right(starts, start + 1)) > 0 and ends[at - 1] >= end for _, start, end in wanted]
+
+
 def luhn(digits: str) -> bool:
     """Whether a card number's check digit is right."""
     total = sum(int(d) for d in digits[-1::-2]) + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
@@ -56,7 +83,8 @@ def exact_spans(text: str) -> list[tuple[int, int, int]]:
             after = domain.end()
         at = text.find("@", max(at + 1, after))
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") or "0" for p in m[0].split(".")]
+        if all(len(p) <= 3 and int(p) <= 255 for p in parts):
             found.append((1, *m.span()))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -185,9 +213,10 @@ def train(documents: DataFrame, text: str = "text", key: str = "doc_id", most_te
             rows, labels, kinds = [], [], []
             for value in batch.column(0).to_pylist():
                 spans = exact_spans(value)
-                for kind, start, end in candidates(value):
+                loose = candidates(value)
+                for (kind, start, end), inside in zip(loose, covered(spans, loose)):
                     before = value[max(0, start - 24) : start]
-                    label = any(a <= start + 1 and end <= b for _, a, b in spans) or (kind == 4 and bool(_NAMED.search(before)))
+                    label = inside or (kind == 4 and bool(_NAMED.search(before)))
                     if label or kind == 4 or not _CUES.search(before):
                         rows.append(features(value, start, end))
                         kinds.append(kind)
@@ -203,7 +232,7 @@ def train(documents: DataFrame, text: str = "text", key: str = "doc_id", most_te
     got = bounded_sample(known, "all", "key", most_texts).select("text").mapInArrow(examples, "x array<double>, y int, kind int").toPandas()
     got["order"] = [tuple(x) for x in got["x"]]
     got = got.sort_values(["order", "y", "kind"])
-    rows = np.array(got["order"].tolist(), float).reshape(len(got), -1)
+    rows = np.array(got["order"].tolist(), float) if len(got) else np.zeros((0, 1))
     mixed = np.random.default_rng(2).permutation(len(got))
     return boost(rows[mixed], got["y"].to_numpy(float)[mixed], got["kind"].to_numpy()[mixed])
 
@@ -211,16 +240,18 @@ def train(documents: DataFrame, text: str = "text", key: str = "doc_id", most_te
 def find(text: str, trees: Trees) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """(exact spans, all spans) of one text; added spans touch no other, the likeliest of overlapping ones stays."""
     exact = sorted(exact_spans(text))
-    loose = [c for c in candidates(text) if not any(a < c[2] and c[1] < b for _, a, b in exact)]
+    known = Ground((a, b) for _, a, b in exact)
+    loose = [c for c in candidates(text) if not known.touches(c[1], c[2])]
     if not loose:
         return exact, exact
     chance = trees.chance(np.array([features(text, a, b) for _, a, b in loose]))
-    taken: list[tuple[int, int, int]] = []
-    for i in np.argsort(-chance, kind="stable"):
-        kind, start, end = loose[i]
-        if chance[i] >= trees.thresholds.get(kind, 2.0) and not any(a < end and start < b for _, a, b in taken):
-            taken.append(loose[i])
-    return exact, sorted(exact + taken)
+    likely = [i for i in np.argsort(-chance, kind="stable").tolist() if chance[i] >= trees.thresholds.get(loose[i][0], 2.0)]
+    taken: list[tuple[int, int, int]] = []  # (start, end, kind), in order and without overlap
+    for kind, start, end in (loose[i] for i in likely):
+        at = bisect_left(taken, (end,))
+        if at == 0 or taken[at - 1][1] <= start:
+            insort(taken, (start, end, kind))
+    return exact, sorted(exact + [(kind, start, end) for start, end, kind in taken])
 
 
 def personal_spans(documents: DataFrame, trees: Trees, text: str = "text", keep: list[str] | None = None) -> DataFrame:
