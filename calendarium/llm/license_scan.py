@@ -40,23 +40,13 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), capitals, capitals.lower()), F.lit(WORD), F.lit(0))
 
 
-def gram_hashes(words: Column) -> Column:
-    """Hash of the k-gram that starts at each word."""
-    starts = F.sequence(F.lit(0), F.size(words) - GRAM)
-    hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(GRAM)]))
-    return F.when(F.size(words) >= GRAM, hashes).otherwise(F.array().cast("array<bigint>"))
-
-
-def gram_text(words: Column, start: Column) -> Column:
-    return F.array_join(F.slice(words, start + 1, F.lit(GRAM)), " ")
-
-
 def template_grams(spark: SparkSession, phrases: list[tuple[str, str]], notices: list[tuple[str, str]]) -> DataFrame:
     """One row for each k-gram of each template; the templates are a fixed list, so the table is small."""
     rows = [F.struct(F.lit(n).alias("template"), F.lit(label).alias("label"), F.lit(n < len(phrases)).alias("exact"), F.split(F.lit(text), " ").alias("t_words")) for n, (label, text) in enumerate(phrases + notices)]
     table = spark.range(1).select(F.inline(F.array(*rows)))
-    grams = table.select("*", F.posexplode(gram_hashes(F.col("t_words"))).alias("t_at", "t_hash"))
-    return grams.select("template", "label", "exact", F.size("t_words").alias("t_size"), "t_at", "t_hash", gram_text(F.col("t_words"), F.col("t_at")).alias("t_gram"))
+    grams = table.select("*", F.explode(F.sequence(F.lit(0), F.size("t_words") - GRAM)).alias("t_at"))
+    text = F.array_join(F.slice("t_words", F.col("t_at") + 1, F.lit(GRAM)), " ")
+    return grams.select("template", "label", "exact", F.size("t_words").alias("t_size"), "t_at", text.alias("t_gram"), F.xxhash64(text).alias("t_hash"))
 
 
 def scan(
@@ -81,16 +71,22 @@ def scan(
     kept = [c for c in (documents.columns if keep is None else keep) if c not in ("n_words", "found")]
     head = F.struct(*[F.col(f"`{c}`") for c in kept]) if kept else F.struct(F.lit(0))
     texts = documents.select(F.monotonically_increasing_id().alias("row"), head.alias("head"), words_of(F.col(f"`{text}`")).alias("words"))
-    grams = texts.select("row", "head", "words", F.posexplode(F.concat(F.array(F.lit(None).cast("bigint")), gram_hashes(F.col("words")))).alias("at", "hash"))
+    # Each k-gram goes on with its own words only: a row's size does not depend on its text's.
+    first = F.struct(F.lit(-1).alias("at"), F.lit(None).cast("string").alias("gram"))
+    each = F.transform(F.sequence(F.lit(0), F.size("words") - GRAM), lambda i: F.struct(i.alias("at"), F.concat_ws(" ", *[F.get("words", i + k) for k in range(GRAM)]).alias("gram")))
+    every = F.when(F.size("words") >= GRAM, F.concat(F.array(first), each)).otherwise(F.array(first))
+    # The head comes once for each text: beside the first row, which stands for no k-gram.
+    counted = texts.select("row", F.struct("head", F.size("words").cast("long").alias("n_words")).alias("top"), "words")
+    grams = counted.select("row", "top", F.inline(every))
+    grams = grams.withColumn("hash", F.xxhash64("gram"))
     templates = F.broadcast(template_grams(documents.sparkSession, phrases, notices))
-    is_head = F.col("at") == 0
-    met = grams.join(templates, grams["hash"] == templates["t_hash"], "left")
-    met = met.where(is_head | (F.col("t_gram") == gram_text(F.col("words"), F.col("at") - 1)))
+    is_head = F.col("at") == -1
+    met = grams.join(templates, grams["hash"] == templates["t_hash"], "left").where(is_head | (F.col("t_gram") == F.col("gram")))
     votes = met.select(
         "row",
-        F.when(is_head, F.struct("head", F.size("words").cast("long").alias("n_words"))).alias("top"),
+        F.when(is_head, F.col("top")).alias("top"),
         *["template", "label", "exact", "t_size", "t_at"],
-        (F.col("at") - 1 - F.col("t_at")).alias("diagonal"),
+        (F.col("at") - F.col("t_at")).alias("diagonal"),
     ).repartition("row")
     # Each row's votes are now in one place: the steps below need no further shuffle.
     lines = votes.groupBy("row", "template", "label", "exact", "t_size", "diagonal").agg(F.first("top", ignorenulls=True).alias("top"), F.collect_set("t_at").alias("seen"))
