@@ -130,8 +130,9 @@ def matches(hashes: np.ndarray, bounds: np.ndarray, tests: TestSuffixes) -> tupl
     rows = np.flatnonzero(high > low)
     if not len(rows):
         return (np.zeros(0, np.int64),) * 4
-    # A window that an item repeats finds the same places: once is enough.
-    _, once = np.unique(np.array([low[rows], np.unique(tests.items[rows], return_inverse=True)[1]]), axis=1, return_index=True)
+    # A window that an item repeats finds the same places: once is enough.  A
+    # shorter one can begin alike, so its length counts too.
+    _, once = np.unique(np.array([low[rows], tests.lengths[rows], np.unique(tests.items[rows], return_inverse=True)[1]]), axis=1, return_index=True)
     rows = rows[once]
     count = high[rows] - low[rows]
     row = np.repeat(rows, count)
