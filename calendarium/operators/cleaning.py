@@ -115,9 +115,19 @@ def standardise_text(df: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> Da
     return df.select(*[standardise(F.col(c)).alias(c) if c in wanted else F.col(c) for c in df.columns])
 
 
+def complete_lines(raw: DataFrame) -> DataFrame:
+    """Lines with null tokens made null that have all required values, defaults filled; copies stay."""
+    return fill_defaults(drop_missing(null_tokens(raw)))
+
+
 def first_copies(raw: DataFrame) -> DataFrame:
     """Rows that survive null tokens, missing values, defaults and deduplication."""
-    return dedup_keep_first(fill_defaults(drop_missing(null_tokens(raw))))
+    return dedup_keep_first(complete_lines(raw))
+
+
+def clean_copies(raw: DataFrame) -> DataFrame:
+    """Every complete line with a real date, typed and standardised; copies and other columns stay."""
+    return standardise_text(convert_types(complete_lines(raw)))
 
 
 def clean_events(raw: DataFrame) -> DataFrame:

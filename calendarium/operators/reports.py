@@ -7,7 +7,7 @@ reports are broken by the group value, ascending, so results are stable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calendarium.schemas import SUMMARY_COLUMNS, SUMMARY_KEYS
@@ -90,11 +90,16 @@ def sample_reports(cleaned: DataFrame, k: int = 5) -> DataFrame:
 DAY_OFF_TYPES = ("Holiday", "Additional", "Bridge", "Transfer")
 
 
+def is_day_off() -> Column:
+    """Whether a cleaned entry gives a day off."""
+    return ~F.col("transferred") & F.col("type").isin(*DAY_OFF_TYPES)
+
+
 def days_off_by_place(cleaned: DataFrame) -> DataFrame:
     """Each place and day that is off, with the number of entries that say so.
 
     A moved holiday is off on the day of its transfer entry only, whether or
     not its original entry is known; events and work days change nothing.
     """
-    off = cleaned.where(~F.col("transferred") & F.col("type").isin(*DAY_OFF_TYPES))
+    off = cleaned.where(is_day_off())
     return off.groupBy("locale_name", "date").agg(F.count(F.lit(1)).alias("entries"))

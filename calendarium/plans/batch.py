@@ -17,9 +17,9 @@ from calendarium.functions import (
     month_name,
     parse_date,
 )
-from calendarium.operators import audit, cleaning, loads, profiling, reports
+from calendarium.operators import agreement, audit, cleaning, loads, observance, profiling, reports
 from calendarium.schemas import TEXT_COLUMNS, VALUE_COLUMNS
-from calendarium.session import new_run_location
+from calendarium.session import ensure_checkpoint_dir, new_run_location
 from calendarium.sources.tables import read_events, read_loads, read_places, write_parquet
 
 LINE_COLUMNS = ("line_id", *VALUE_COLUMNS)
@@ -204,3 +204,24 @@ def sender_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load: kept rows, months touched, and months and rows reopening earlier months."""
     return profiling.backfill_by_load(read_events(spark, data_dir))
+
+
+def summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every earlier and present state of the monthly summary, with the days on which it held."""
+    return agreement.summary_history(read_events(spark, data_dir))
+
+
+def agreed_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What most senders say about each cleaned day, place and description."""
+    return agreement.agreed_calendar(read_events(spark, data_dir), read_loads(spark, data_dir))
+
+
+def moved_holidays(spark: SparkSession, data_dir: str, max_days: int = 7) -> DataFrame:
+    """Moved holidays and observed days, each with the nearest date of its other half."""
+    return observance.moved_holidays(cleaned_events(spark, data_dir), max_days)
+
+
+def working_days_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days off and working days of every listed place and month; entries hold at all places below theirs."""
+    ensure_checkpoint_dir(spark)
+    return observance.working_days_by_place(cleaned_events(spark, data_dir), read_places(spark, data_dir))

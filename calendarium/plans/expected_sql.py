@@ -91,7 +91,7 @@ summary AS (
 
 
 def _with(body: str) -> str:
-    return f"WITH {_STEPS.strip()}\n{body.strip()}\n"
+    return f"WITH {_STEPS.strip()}{'' if body.strip().startswith(',') else chr(10)}{body.strip()}\n"
 
 
 _LINE = "line_id, " + ", ".join(_VALUES)
@@ -237,6 +237,77 @@ LEFT JOIN (
 ) m USING (load_id)
 GROUP BY l.load_id, l.landed_at
 """)
+SUMMARY_STATES_SQL = _with(f"""
+, kept AS (SELECT CAST(landed_at AS DATE) AS day, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+                monthname(d) AS month_name, {_std("type")} AS type, {_std("locale")} AS locale
+         FROM firsts WHERE d IS NOT NULL)
+SELECT year, month, month_name, type, locale, day AS valid_from, lead(day) OVER w AS valid_to,
+       (SELECT COUNT(*) FROM kept k WHERE k.year = g.year AND k.month = g.month AND k.type = g.type
+        AND k.locale = g.locale AND k.day <= g.day) AS holiday_count
+FROM (SELECT DISTINCT * FROM kept) g WINDOW w AS (PARTITION BY year, month, type, locale ORDER BY day)
+""")
+MAJORITY_SQL = _with(f"""
+, copies AS (
+  SELECT {_parse("date")} AS date, {_std("locale_name")} AS locale_name, {_std("description")} AS description,
+         {_std("type")} AS type, {_std("locale")} AS locale, {_bool("transferred")} AS transferred,
+         coalesce(lower(trim(l.sender, {_WS})), 'no sender') AS sender, row(p.landed_at, load_id, line_no, line_id) AS place
+  FROM present p LEFT JOIN (SELECT load_id, sender FROM holiday_loads) l USING (load_id)),
+versions AS (
+  SELECT date, locale_name, description, type, locale, transferred, COUNT(DISTINCT sender) AS votes, min(place) AS first
+  FROM copies WHERE date IS NOT NULL GROUP BY ALL),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY date, locale_name, description ORDER BY votes DESC, first) AS rk,
+         COUNT(*) OVER (PARTITION BY date, locale_name, description) AS versions
+  FROM versions)
+SELECT date, locale_name, description, type, locale, transferred, votes, s.senders, versions
+FROM ordered JOIN (SELECT date, locale_name, description, COUNT(DISTINCT sender) AS senders FROM copies GROUP BY ALL) s
+  USING (date, locale_name, description)
+WHERE rk = 1
+""")
+MOVED_DAYS_SQL = _with("""
+, halves AS (
+  SELECT DISTINCT CASE WHEN transferred THEN 'moved' ELSE 'observed' END AS role, locale_name, date, description
+  FROM cleaned WHERE transferred OR type = 'Transfer')
+SELECT role, locale_name, date, description, (
+  SELECT o.date FROM halves o
+  WHERE o.role <> h.role AND o.locale_name = h.locale_name AND abs(o.date - h.date) BETWEEN 1 AND 7
+    AND CASE WHEN h.role = 'moved' THEN o.description = h.description OR ends_with(o.description, ' ' || h.description)
+        ELSE h.description = o.description OR ends_with(h.description, ' ' || o.description) END
+  ORDER BY abs(o.date - h.date), o.date DESC LIMIT 1) AS other_date
+FROM halves h
+""")
+PLACE_MONTHS_SQL = _with(f"""
+, above AS (
+  SELECT place_id, place_id AS up FROM place_names
+  UNION SELECT a.place_id, p.parent_id FROM above a JOIN place_names p ON p.place_id = a.up WHERE p.parent_id IS NOT NULL),
+entries AS (
+  SELECT DISTINCT a.place_id, c.date, c.type = 'Work Day' AS work
+  FROM above a JOIN place_names p ON p.place_id = a.up JOIN cleaned c ON c.locale_name = {_std("p.place_name")}
+  WHERE NOT c.transferred AND c.type IN ('Holiday', 'Additional', 'Bridge', 'Transfer', 'Work Day')),
+states AS (SELECT place_id, date, bool_or(NOT work) AS off FROM entries GROUP BY ALL),
+calendar AS (
+  SELECT CAST(unnest(generate_series(make_date(year, 1, 1), make_date(year, 12, 31), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM (SELECT DISTINCT year FROM cleaned))
+SELECT p.place_id, p.place_name, CAST(year(c.date) AS INTEGER) AS year, CAST(month(c.date) AS INTEGER) AS month,
+       COUNT(*) FILTER (WHERE s.off) AS days_off,
+       COUNT(*) FILTER (WHERE NOT coalesce(s.off, false) AND (isodow(c.date) < 6 OR s.off IS NOT NULL)) AS working_days
+FROM place_names p CROSS JOIN calendar c LEFT JOIN states s ON s.place_id = p.place_id AND s.date = c.date
+GROUP BY ALL
+""").replace("WITH", "WITH RECURSIVE", 1)
+SENDER_WITHDRAWN_SQL = CLEANED_CALENDAR_SQL.replace(
+    "FROM holiday_events",
+    "FROM holiday_events WHERE load_id NOT IN "
+    f"(SELECT load_id FROM holiday_loads WHERE lower(trim(sender, {_WS})) = 'ministry-feed')",
+)
+MONTHLY_RUNS_SQL = _with(f"""
+, months AS (SELECT CAST(date_trunc('month', landed_at) AS DATE) AS run_month, COUNT(*) AS new_lines,
+                  COUNT(DISTINCT load_id) AS new_loads FROM holiday_events GROUP BY 1),
+kept AS (SELECT CAST(date_trunc('month', landed_at) AS DATE) AS landed, year(d) AS y, month(d) AS m,
+                {_std("type")} AS type, {_std("locale")} AS locale FROM firsts WHERE d IS NOT NULL)
+SELECT run_month, new_loads, new_lines, (SELECT COUNT(*) FROM kept WHERE landed <= run_month) AS cleaned_rows,
+       (SELECT COUNT(DISTINCT (y, m, type, locale)) FROM kept WHERE landed <= run_month) AS summary_rows
+FROM months
+""")
 ONE_YEAR_SQL = _with("SELECT * FROM cleaned WHERE year = 2016")
 TABLE_COUNTS_SQL = _with("""
 SELECT 'holidays_cleaned' AS table_name, (SELECT COUNT(*) FROM cleaned) AS row_count
@@ -301,6 +372,12 @@ BY_QUERY = {
     "text_value_map": TEXT_VALUES_SQL,
     "land_latest_loads": LATEST_LOAD_LINES_SQL,
     "cleaned_by_year": ONE_YEAR_SQL,
+    "summary_history": SUMMARY_STATES_SQL,
+    "agreed_calendar": MAJORITY_SQL,
+    "moved_holidays": MOVED_DAYS_SQL,
+    "working_days_by_place": PLACE_MONTHS_SQL,
+    "withdraw_sender": SENDER_WITHDRAWN_SQL,
+    "scheduled_update": MONTHLY_RUNS_SQL,
     "etl_job": MONTHLY_SUMMARY_SQL,
     "warehouse_job": TABLE_COUNTS_SQL,
     "write_processed_csv": CSV_TEXT_SQL,

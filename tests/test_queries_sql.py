@@ -1,6 +1,6 @@
 import pytest
 
-from calendarium.plans import batch, expected_sql, incremental, zones
+from calendarium.plans import batch, expected_sql, incremental, upkeep, zones
 from tests.sql_compare import assert_same
 
 QUERIES = {
@@ -35,6 +35,11 @@ QUERIES = {
     "text_value_map": batch.text_value_map,
     "land_latest_loads": batch.land_latest_loads,
     "cleaned_by_year": batch.cleaned_by_year,
+    "summary_history": batch.summary_history,
+    "agreed_calendar": batch.agreed_calendar,
+    "moved_holidays": batch.moved_holidays,
+    "working_days_by_place": batch.working_days_by_place,
+    "withdraw_sender": upkeep.without_sender,
     "etl_job": zones.etl,
     "warehouse_job": zones.warehouse_load,
     "write_processed_csv": zones.write_processed,
@@ -47,6 +52,7 @@ QUERIES = {
 SLOW = {
     "incremental_clean_merge": incremental.merge_every_load,
     "summary_merge": incremental.count_every_load,
+    "scheduled_update": upkeep.scheduled_updates,
 }
 
 
