@@ -5,14 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from calendarium.operators import cleaning, reports
+from calendarium.plans import incremental
 from calendarium.sources import landing, processed, publish, warehouse
 from tests.fixtures import raw_frame
 
 
-def write_file(root, load_id, text):
+def write_file(root, load_id, text, name="part-0.csv"):
     folder = os.path.join(root, f"load_id={load_id}")
     os.makedirs(folder, exist_ok=True)
-    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8") as fh:
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
         fh.write(text)
 
 
@@ -66,15 +67,32 @@ def test_scan_raw_csv_applies_null_tokens(spark, workdir):
     assert rows[20].description == "  spaced  "
 
 
+def test_files_land_whatever_their_names(spark, workdir):
+    src = os.path.join(workdir, "in bound")
+    names = ["may feed.csv", "100%25 {a,b}.csv", "fête [1]*?.csv", "a#b;c'd.csv", "back\\slash+.csv"]
+    for n, name in enumerate(names):
+        write_file(src, n, f"line_id,date,type,locale,locale_name,description,transferred\n{n},2020-01-01,a,b,c,{n},0\n", name)
+    ids = list(range(len(names)))
+    loads = spark.createDataFrame([(n, dt.datetime(2020, 1, 1)) for n in ids], "load_id bigint, landed_at timestamp")
+    known = loads.withColumn("header", F.lit("date,type,locale,locale_name,description,transferred")).where("load_id > 1")
+    for found in (
+        landing.scan_raw_csv(spark, src),
+        landing.land_raw(spark, src, f"{workdir}/raw", loads),
+        landing.land_raw(spark, src, f"{workdir}/listed", known),
+        incremental.land_new_loads(spark, src, f"{workdir}/new", f"{workdir}/log"),
+    ):
+        assert sorted((r.load_id, r.line_id) for r in found.collect()) == [(n, n) for n in ids]
+
+
 def test_landing_fails_on_missing_source(spark, workdir):
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         landing.land_raw(spark, os.path.join(workdir, "absent"), os.path.join(workdir, "raw"))
 
 
 def test_landing_fails_on_a_row_with_extra_fields(spark, workdir):
     src = os.path.join(workdir, "inbound")
     write_file(src, 1, "line_id,date,type,locale,locale_name,description,transferred\n1,a,b,c,d,e,f,EXTRA\n")
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING|MALFORMED_CSV_RECORD"):
         landing.land_raw(spark, src, os.path.join(workdir, "raw")).collect()
 
 
