@@ -37,7 +37,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ten-word passages of the benchmark in every document."""
+    """Find ten-word passages of the benchmark in every document, and the longest one shared with each item."""
     docs, items = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
     found = contamination.find_passages(docs, items, keep=["doc_id"])
     return found.select(
@@ -48,6 +48,7 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
         "spans",
+        "longest",
     )
 
 
