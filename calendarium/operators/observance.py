@@ -57,18 +57,25 @@ def place_closure(places: DataFrame) -> DataFrame:
     return known
 
 
-def working_days_by_place(cleaned: DataFrame, places: DataFrame) -> DataFrame:
-    """Days off and working days of every listed place in each month of every year that has entries.
+def special_days(cleaned: DataFrame, places: DataFrame) -> DataFrame:
+    """(place_id, date, off, work): the days that entries make off or working days at each listed place.
 
     An entry counts at the places whose standardised name it gives and at all places below them.
-    A day that is not off is a working day from Monday to Friday, and at a
-    weekend if a Work Day entry that is not transferred counts there.
     """
     work = ~F.col("transferred") & (F.col("type") == "Work Day")
     days = cleaned.groupBy("locale_name", "date").agg(F.max(is_day_off()).alias("off"), F.max(work).alias("work")).where("off or work")
     names = places.select(F.col("place_id").alias("above"), standardise(F.col("place_name")).alias("locale_name"))
     covered = names.join(place_closure(places), "above").select("place_id", "locale_name").distinct()
-    at_place = days.join(covered, "locale_name").groupBy("place_id", "date").agg(F.max("off").alias("off"), F.max("work").alias("work"))
+    return days.join(covered, "locale_name").groupBy("place_id", "date").agg(F.max("off").alias("off"), F.max("work").alias("work"))
+
+
+def working_days_by_place(cleaned: DataFrame, places: DataFrame) -> DataFrame:
+    """Days off and working days of every listed place in each month of every year that has entries.
+
+    A day that is not off (see `special_days`) is a working day from Monday to Friday, and at a
+    weekend if a Work Day entry that is not transferred counts there.
+    """
+    at_place = special_days(cleaned, places)
     weekend = F.weekday("date") >= 5
     changes = at_place.groupBy("place_id", F.year("date").alias("year"), F.month("date").alias("month")).agg(
         F.count_if("off").alias("days_off"),
