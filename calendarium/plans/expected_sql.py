@@ -246,6 +246,22 @@ SELECT year, month, month_name, type, locale, day AS valid_from, lead(day) OVER
         AND k.locale = g.locale AND k.day <= g.day) AS holiday_count
 FROM (SELECT DISTINCT * FROM kept) g WINDOW w AS (PARTITION BY year, month, type, locale ORDER BY day)
 """)
+ENTRY_VERSIONS_SQL = _with(f"""
+, copies AS (
+  SELECT {_parse("date")} AS date, {_std("locale_name")} AS locale_name, {_std("description")} AS description,
+         {{'type': {_std("type")}, 'locale': {_std("locale")}, 'transferred': {_bool("transferred")}}} AS state,
+         landed_at, row(load_id, line_no, line_id) AS place
+  FROM present),
+moments AS (
+  SELECT date, locale_name, description, landed_at, arg_max(state, place) AS state
+  FROM copies WHERE date IS NOT NULL GROUP BY ALL),
+changes AS (
+  SELECT * FROM moments
+  QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY date, locale_name, description ORDER BY landed_at))
+SELECT date, locale_name, description, state.type AS type, state.locale AS locale, state.transferred AS transferred,
+       landed_at AS valid_from, lead(landed_at) OVER (PARTITION BY date, locale_name, description ORDER BY landed_at) AS valid_to
+FROM changes
+""")
 MAJORITY_SQL = _with(f"""
 , copies AS (
   SELECT {_parse("date")} AS date, {_std("locale_name")} AS locale_name, {_std("description")} AS description,
@@ -373,6 +389,7 @@ BY_QUERY = {
     "land_latest_loads": LATEST_LOAD_LINES_SQL,
     "cleaned_by_year": ONE_YEAR_SQL,
     "summary_history": SUMMARY_STATES_SQL,
+    "entry_history": ENTRY_VERSIONS_SQL,
     "agreed_calendar": MAJORITY_SQL,
     "moved_holidays": MOVED_DAYS_SQL,
     "working_days_by_place": PLACE_MONTHS_SQL,

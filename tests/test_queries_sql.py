@@ -1,6 +1,6 @@
 import pytest
 
-from calendarium.plans import batch, expected_sql, incremental, upkeep, zones
+from calendarium.plans import batch, expected_sql, history, incremental, upkeep, zones
 from tests.sql_compare import assert_same
 
 QUERIES = {
@@ -52,6 +52,7 @@ QUERIES = {
 SLOW = {
     "incremental_clean_merge": incremental.merge_every_load,
     "summary_merge": incremental.count_every_load,
+    "entry_history": history.entry_history,
     "scheduled_update": upkeep.scheduled_updates,
 }
 
