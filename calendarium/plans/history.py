@@ -11,7 +11,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from calendarium.operators import cleaning
-from calendarium.plans.incremental import StepHook, key_part, load_order, loads_of, log_loads, logged_loads, overwrite_partitions, read_or_empty, touched_parts
+from calendarium.plans.incremental import (
+    StepHook,
+    arrivals,
+    key_part,
+    last_batch,
+    lines_of,
+    load_order,
+    loads_of,
+    log_loads,
+    logged_loads,
+    read_or_empty,
+    touched_parts,
+)
 from calendarium.session import new_run_location
 from calendarium.sources.tables import read_events
 
@@ -19,24 +31,36 @@ ENTRY = ("date", "locale_name", "description")
 STATE = ("type", "locale", "transferred")
 SCHEMA = (
     "date date, locale_name string, description string, type string, locale string, transferred boolean, "
-    "valid_from timestamp, _part int, _load_id bigint"
+    "valid_from timestamp, _load_id bigint, _batch bigint, _part int"
 )
 
 
 def take_in_load(spark: SparkSession, lines: DataFrame, store: str, load_id: int) -> None:
-    """Add the states that the lines of one load give to entries, where they differ from the last known ones.
+    """Take in the lines of one load and log it; doing so again right after itself adds nothing."""
+    batch = last_batch(logged_loads(spark, f"{store}/loads")) + 1
+    store_changes(spark, lines, store, batch)
+    log_loads(spark, f"{store}/loads", [load_id], batch)
+
+
+def store_changes(spark: SparkSession, lines: DataFrame, store: str, batch: int) -> None:
+    """Add the states that the lines of some loads give to entries, where they differ from the ones before.
 
-    The load's last line of an entry counts.  Only the parts of the store that hold its entries are
-    read.  Taking in the same load again right after itself stores the same rows.
+    Loads count in the order in which they landed, and of each its last line of an entry.  Last known
+    states are read from earlier batches, only from the parts of the store that hold the
+    lines' entries.  Storing a batch again replaces it.
     """
     copies = cleaning.clean_copies(lines)
-    given = copies.groupBy(*ENTRY).agg(F.max_by(F.struct(*STATE), cleaning.order_struct()).alias("state"), F.max("landed_at").alias("valid_from"))
-    given = given.withColumn("_part", key_part(ENTRY)).checkpoint()
-    earlier = read_or_empty(spark, f"{store}/changes", SCHEMA).where(F.col("_part").isin(touched_parts(given)) & (F.col("_load_id") != load_id))
-    last = earlier.groupBy(*ENTRY).agg(F.max_by(F.struct(*STATE), F.struct("valid_from", "_load_id")).alias("known"))
-    changed = given.join(last, list(ENTRY), "left").where(~F.col("state").eqNullSafe(F.col("known")))
-    rows = changed.select(*ENTRY, "state.*", "valid_from", "_part", F.lit(load_id).cast("bigint").alias("_load_id"))
-    overwrite_partitions(rows.hint("rebalance", "_part"), f"{store}/changes", "_part", "_load_id")
+    given = copies.groupBy(*ENTRY, F.col("load_id").alias("_load_id")).agg(
+        F.max_by(F.struct(*STATE), cleaning.order_struct()).alias("state"), F.max("landed_at").alias("valid_from")
+    )
+    parts = touched_parts(copies.select(key_part(ENTRY).alias("_part")))
+    earlier = read_or_empty(spark, f"{store}/changes", SCHEMA).where(F.col("_part").isin(parts) & (F.col("_batch") < batch))
+    known = earlier.select(*ENTRY, "_load_id", F.struct(*STATE).alias("state"), "valid_from", F.lit(False).alias("_new"))
+    entry = Window.partitionBy(*ENTRY).orderBy("_new", "valid_from", "_load_id")
+    states = given.withColumn("_new", F.lit(True)).unionByName(known).withColumn("before", F.lag("state").over(entry))
+    changed = states.where(F.col("_new") & ~F.col("state").eqNullSafe(F.col("before")))
+    rows = changed.select(*ENTRY, "state.*", "valid_from", "_load_id", key_part(ENTRY).alias("_part"))
+    rows.write.mode("overwrite").partitionBy("_part").parquet(f"{store}/changes/_batch={batch}")
 
 
 def versions(spark: SparkSession, store: str) -> DataFrame:
@@ -44,28 +68,35 @@ def versions(spark: SparkSession, store: str) -> DataFrame:
 
     Of loads that landed at the same moment the last one counts.
     """
-    changes = read_or_empty(spark, f"{store}/changes", SCHEMA)
-    moments = changes.groupBy(*ENTRY, "valid_from").agg(F.max_by(F.struct(*STATE), "_load_id").alias("state"))
-    entry = Window.partitionBy(*ENTRY).orderBy("valid_from")
-    new = moments.withColumn("before", F.lag("state").over(entry)).where(~F.col("state").eqNullSafe(F.col("before")))
+    changes = read_or_empty(spark, f"{store}/changes", SCHEMA).select(*ENTRY, F.struct(*STATE).alias("state"), "valid_from", "_load_id")
+    entry = Window.partitionBy(*ENTRY).orderBy("valid_from", "_load_id")
+    moment = F.struct("valid_from")
+    last = changes.withColumn("after", F.lead(moment).over(entry)).where(~moment.eqNullSafe(F.col("after")))
+    new = last.withColumn("before", F.lag("state").over(entry)).where(~F.col("state").eqNullSafe(F.col("before")))
     return new.select(*ENTRY, "state.*", "valid_from", F.lead("valid_from").over(entry).alias("valid_to"))
 
 
 def keep_history(spark: SparkSession, events: DataFrame, store: str, on_step: StepHook = None) -> DataFrame:
-    """Take in every load of ``events`` not yet taken in, one at a time as they landed; returns all versions.
+    """Take in every load of ``events`` not yet taken in, as if one at a time as they landed; returns all versions.
 
-    A load is logged once its rows are stored, so a run that stopped is completed by the next.
+    All waiting loads are taken in together.  They are logged once their rows are stored, so a run
+    that stopped is completed by the next.
     """
     done = logged_loads(spark, f"{store}/loads")
-    for load_id in load_order(loads_of(events)):
-        if load_id not in done:
-            take_in_load(spark, events.where(F.col("load_id") == load_id), store, load_id)
+    waiting = [i for i in load_order(loads_of(events)) if i not in done]
+    if waiting:
+        batch = last_batch(done) + 1
+        store_changes(spark, lines_of(spark, events, waiting), store, batch)
+        for load_id in waiting:
             if on_step is not None:
                 on_step(f"stored:{load_id}")
-            log_loads(spark, f"{store}/loads", [load_id])
+        log_loads(spark, f"{store}/loads", waiting, batch)
     return versions(spark, store)
 
 
 def entry_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the loads of the events table into a new history, one at a time, and return it."""
-    return keep_history(spark, read_events(spark, data_dir), new_run_location(spark, "entry_history"))
+    """Take the loads of the events table into a new history, half-year by half-year as they landed, and return it."""
+    store = new_run_location(spark, "entry_history")
+    for landed in arrivals(read_events(spark, data_dir)):
+        history = keep_history(spark, landed, store)
+    return history

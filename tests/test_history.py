@@ -44,3 +44,13 @@ def test_history_keeps_each_change_and_survives_a_stop(spark, events, workdir):
 
 def test_history_of_nothing_is_empty(spark, events, workdir):
     assert history.keep_history(spark, events.limit(0), workdir).count() == 0
+
+
+def test_waiting_loads_are_taken_in_together_as_if_one_by_one(spark, events, workdir):
+    for load_id in range(1, 6):
+        single = history.keep_history(spark, events.where(f"load_id <= {load_id}"), f"{workdir}/single")
+    together = history.keep_history(spark, events, f"{workdir}/together")
+    assert sorted(map(str, together.collect())) == sorted(map(str, single.collect()))
+    stored = [spark.read.parquet(f"{workdir}/{store}/changes").drop("_batch") for store in ("single", "together")]
+    assert sorted(map(str, stored[0].collect())) == sorted(map(str, stored[1].collect()))
+    assert {r["batch"] for r in spark.read.parquet(f"{workdir}/together/loads").collect()} == {1}
