@@ -110,6 +110,16 @@ def test_line_positions_survive_file_splits(spark, workdir):
     assert sorted((r.line_no, r.line_id) for r in rows) == [(i + 1, i) for i in range(n)]
 
 
+def test_line_positions_shuffle_no_lines(spark, workdir):
+    sender_files(workdir)
+    read = landing.read_sender_files(spark, workdir)
+    assert "Window" not in read._jdf.queryExecution().executedPlan().toString()
+    positions = {}
+    for r in read.collect():
+        positions.setdefault(r.load_id, []).append(r.line_no)
+    assert all(sorted(found) == list(range(1, len(found) + 1)) for found in positions.values())
+
+
 def test_processed_csv_round_trip(spark, workdir):
     cleaned = cleaning.clean_events(raw_frame(spark))
     summary = reports.monthly_summary(cleaned)
