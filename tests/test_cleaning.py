@@ -131,3 +131,8 @@ def test_classified_lines_give_the_cleaned_table(spark):
     kept = cleaning.standardise_text(cleaning.convert_types(audit.kept_of(classified))).select(*CLEANED_COLUMNS)
     assert sorted_rows(kept) == sorted_rows(cleaning.clean_events(raw))
     assert classified.count() == raw.count()
+
+
+def test_the_audit_beside_a_stored_table_is_the_same(spark):
+    for raw in (raw_frame(spark), raw_frame(spark).limit(0), raw_frame(spark, [*EDGE_ROWS, *EDGE_ROWS])):
+        assert audit.cleaning_audit(raw, cleaning.clean_events(raw)).collect() == audit.cleaning_audit(raw).collect()
