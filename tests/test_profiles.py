@@ -128,3 +128,12 @@ def test_backfill_counts_reopened_months(spark):
     )
     got = {r.load_id: tuple(r)[2:] for r in profiling.backfill_by_load(events).collect()}
     assert got == {7: (2, 2, 0, 0), 3: (3, 2, 1, 2)}
+
+
+def test_quarantined_copies_keep_descriptions_as_stored(spark):
+    rows = [("2016-05-01", "Holiday", "Local", "Alba", text, "0") for text in ("Unknown", None, "NA", "Unknown")]
+    q = audit.quarantine_rejects(raw_frame(spark, rows)).orderBy("line_id")
+    assert [(r.line_id, r.kept_line_id, r.description) for r in q.collect()] == [(2, 1, None), (3, 1, "NA"), (4, 1, "Unknown")]
+    # An entry's texts travel to its kept copy once, not once as stored and once more as its key.
+    joined = audit.classify_lines(raw_frame(spark, rows))._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")[1]
+    assert "_raw_date" not in joined and "_raw_locale_name" not in joined
