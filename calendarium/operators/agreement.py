@@ -21,11 +21,12 @@ def agreed_calendar(raw: DataFrame, loads: DataFrame) -> DataFrame:
     Every copy counts, but a sender has one vote for each version it sent, however often it
     sent it.  Lines of unlisted loads are one more sender.  A tie goes to the
     version with the earliest line.  Lines are first reduced to one row per version
-    and sender, so an entry with very many copies is no burden.
+    and sender, so an entry with very many copies is no burden; these few rows are
+    brought together by entry once, for all the counts that follow.
     """
     senders = loads.select("load_id", F.lower(strip_space(F.col("sender"))).alias("sender"))
     copies = clean_copies(raw).join(senders, "load_id", "left").withColumn("sender", F.coalesce("sender", F.lit(UNLISTED)))
-    votes = copies.groupBy(*ENTRY, *VERSION, "sender").agg(F.min(order_struct()).alias("first"))
+    votes = copies.groupBy(*ENTRY, *VERSION, "sender").agg(F.min(order_struct()).alias("first")).repartition(*ENTRY)
     # Numbering each sender's versions of an entry lets the sums below count every sender once.
     nth = F.row_number().over(Window.partitionBy(*ENTRY, "sender").orderBy("first"))
     versions = votes.withColumn("new", (nth == 1).cast("bigint")).groupBy(*ENTRY, *VERSION).agg(

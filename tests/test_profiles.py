@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from calendarium.operators import audit, cleaning, loads, profiling
+from calendarium.operators import agreement, audit, cleaning, loads, profiling
 from tests.fixtures import EDGE_ROWS, raw_frame
 
 
@@ -137,3 +137,10 @@ def test_quarantined_copies_keep_descriptions_as_stored(spark):
     # An entry's texts travel to its kept copy once, not once as stored and once more as its key.
     joined = audit.classify_lines(raw_frame(spark, rows))._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")[1]
     assert "_raw_date" not in joined and "_raw_locale_name" not in joined
+
+
+def test_votes_of_an_entry_are_brought_together_once(spark):
+    manifest = spark.createDataFrame([(1, "ministry")], "load_id bigint, sender string")
+    plan = agreement.agreed_calendar(raw_frame(spark), manifest)._jdf.queryExecution().executedPlan().toString()
+    votes = [line for line in plan.split("== Initial Plan ==")[-1].splitlines() if "Exchange hashpartitioning(date" in line]
+    assert len(votes) == 2
