@@ -269,3 +269,16 @@ def test_a_moved_holiday_is_off_on_its_observed_day_only(spark):
     ]
     off = reports.days_off_by_place(cleaning.clean_events(raw_frame(spark, rows)))
     assert sorted(map(tuple, off.collect())) == [("Alba", dt.date(2020, 5, 4), 1), ("Isla", dt.date(2020, 6, 2), 2)]
+
+
+def test_lines_are_not_shuffled_to_learn_when_they_landed(spark, workdir):
+    src = os.path.join(workdir, "inbound")
+    sender_files(src)
+    loads = spark.createDataFrame([(1, dt.datetime(2020, 1, 1))], "load_id bigint, landed_at timestamp")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the loads were too many for it
+    try:
+        lines = landing.attach_landed_at(landing.read_sender_files(spark, src), loads)
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
